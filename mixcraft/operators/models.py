@@ -176,6 +176,7 @@ def ols_inference(df: DataFrame, fit: LinearFit, target: str, vif: Mapping[str,
     tq = t_quantile(0.975, dof)
     rows = []
     for term, beta, var in [("intercept", fit.intercept, var_b0)] + list(zip(fit.features, fit.coef, var_slopes)):
+        var, beta = float(var), float(beta)
         se = math.sqrt(var) if var >= 0 else float("nan")
         t = beta / se if se > 0 else float("nan")
         rows.append({"term": term, "beta": float(beta), "std_error": se, "t_value": t,
@@ -204,7 +205,7 @@ def vif_from_cov(cov: np.ndarray, names: Sequence[str]) -> dict[str, float]:
             continue
         explained = float(s_oj @ np.linalg.pinv(s_oo, hermitian=True) @ s_oj)
         r2 = explained / var_j
-        out[names[j]] = float("inf") if r2 >= 1.0 - 1e-12 else 1.0 / (1.0 - r2)
+        out[names[j]] = float("inf") if r2 >= 1.0 - 1e-12 else float(1.0 / (1.0 - r2))
     return out
 
 
@@ -227,7 +228,7 @@ def vif_elimination(cov: np.ndarray, names: Sequence[str], threshold: float = 15
             continue
         final = v
         break
-    return [{"feature": n, "dropped_at": dropped.get(n), "final_vif": None if n in dropped else final[n]}
+    return [{"feature": n, "dropped_at": dropped.get(n), "final_vif": None if n in dropped else float(final[n])}
             for n in names]
 
 

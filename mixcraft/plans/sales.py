@@ -465,3 +465,41 @@ def order_lines_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_lines_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Seeded Bernoulli sample of order lines, repeatable for the same seed."""
     return sample_rows(read_table(spark, data_dir, "order_lines", schemas.ORDER_LINES), fraction, seed)
+
+
+# ---------------------------------------------------------------------------
+# Catalogue profiles (values as stored)
+
+
+def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "product_master", schemas.PRODUCT_MASTER)
+
+
+def product_variable_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, distinct count and the five smallest values of every catalogue column."""
+    from mixcraft.operators.profile import variable_summary
+
+    return variable_summary(_catalogue(spark, data_dir))
+
+
+def product_frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most frequent values of every catalogue column, with counts and shares."""
+    from mixcraft.operators.profile import frequency_table
+
+    cat = _catalogue(spark, data_dir)
+    return frequency_table(cat, cat.columns, 10)
+
+
+def product_categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing share, level count and all tied modes of every catalogue column."""
+    from mixcraft.operators.profile import categorical_profile
+
+    cat = _catalogue(spark, data_dir)
+    return categorical_profile(cat, cat.columns)
+
+
+def product_duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of catalogue columns equal on every row."""
+    from mixcraft.operators.profile import duplicate_columns
+
+    return duplicate_columns(_catalogue(spark, data_dir))
