@@ -47,25 +47,12 @@ class Moments:
 
 
 def moments(df: DataFrame, cols: Sequence[str]) -> Moments:
-    """Means and all pairwise population covariances in one aggregate.
+    """Means and population covariance of complete rows, from one cross-moments scan."""
+    from mixcraft.operators.moments import cross_moments
 
-    Spark's covariance aggregates are centred (numerically stable) and combine
-    partial results across partitions.
-    """
     cols = list(cols)
-    p = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(col(c)).alias(f"m{i}") for i, c in enumerate(cols)]
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.covar_pop(col(cols[i]), col(cols[j])).alias(f"c{i}_{j}"))
-    row = df.agg(*aggs).first()
-    cov = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            v = row[f"c{i}_{j}"]
-            cov[i, j] = cov[j, i] = float("nan") if v is None else v
-    mean = np.array([float("nan") if row[f"m{i}"] is None else row[f"m{i}"] for i in range(p)])
-    return Moments(int(row["n"]), cols, mean, cov)
+    n, mean, cov = cross_moments(df, cols).mean_cov_complete()
+    return Moments(n, cols, mean, cov)
 
 
 def grouped_gram(df: DataFrame, group: str, cols: Sequence[str]) -> dict:

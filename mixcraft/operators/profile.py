@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,14 +137,28 @@ def categorical_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.col("mode_count").cast("bigint"))
 
 
+def top_k_per_key(df: DataFrame, key: str, order: Sequence[Column], k: int, buckets: int = 64,
+                  rank_name: str = "rank") -> DataFrame:
+    """The first k rows per ``key`` by ``order``, without ranking a whole key in one task.
+
+    Rows are first ranked inside (key, hash bucket of the row) and only the
+    top k of each bucket survive; the final ranking per key then sees at most
+    k x ``buckets`` rows. ``order`` must be a total order for a stable result.
+    """
+    bucket = F.pmod(F.xxhash64(*[c for c in df.columns if c != key]), F.lit(buckets))
+    inner = Window.partitionBy(F.col(key), F.col("__bucket")).orderBy(*order)
+    cand = (df.withColumn("__bucket", bucket).withColumn("__r", F.row_number().over(inner))
+            .filter(F.col("__r") <= k).drop("__bucket", "__r"))
+    outer = Window.partitionBy(F.col(key)).orderBy(*order)
+    return cand.withColumn(rank_name, F.row_number().over(outer)).filter(F.col(rank_name) <= k)
+
+
 def frequency_table(df: DataFrame, cols: Sequence[str], k: int = 10) -> DataFrame:
     """Top-k values per column by count (ties: value ascending, null first), with shares."""
     counts = value_counts(df, cols)
-    w_all = Window.partitionBy("column")
-    w = w_all.orderBy(F.col("n").desc(), F.col("value").asc_nulls_first())
-    ranked = counts.select("column", "value", "n", F.sum("n").over(w_all).alias("__rows"),
-                           F.row_number().over(w).alias("rank"))
-    return ranked.filter(F.col("rank") <= k).select(
+    totals = df.agg(F.count(F.lit(1)).alias("__rows"))
+    top = top_k_per_key(counts, "column", [F.col("n").desc(), F.col("value").asc_nulls_first()], k)
+    return top.crossJoin(F.broadcast(totals)).select(
         "column", "value", F.col("n").cast("bigint"), (F.col("n") / F.col("__rows")).alias("share"),
         F.col("rank").cast("int"))
 
@@ -152,14 +168,12 @@ def variable_summary(df: DataFrame, k: int = 5) -> DataFrame:
     cols = df.columns
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     distinct = _long_strings(df, cols).filter(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column").orderBy("value")
-    ranked = distinct.withColumn("__r", F.row_number().over(w))
-    agg = ranked.groupBy("column").agg(
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.sort_array(F.collect_list(F.when(F.col("__r") <= k, F.col("value")))).alias("samples"))
+    counts = distinct.groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct"))
+    smallest = top_k_per_key(distinct, "column", [F.col("value").asc()], k).groupBy("column").agg(
+        F.sort_array(F.collect_list("value")).alias("samples"))
     type_map = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(types[c]))])
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-    return names.join(agg, "column", "left").select(
+    return names.join(counts, "column", "left").join(smallest, "column", "left").select(
         "column", type_map[F.col("column")].alias("data_type"),
         F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint").alias("n_distinct"),
         F.coalesce(F.col("samples"), F.array().cast("array<string>")).alias("samples"))
@@ -287,34 +301,54 @@ def zscore_outliers(df: DataFrame, cols: Sequence[str], group: str, time: str, t
 
 
 def density_table(df: DataFrame, cols: Sequence[str], points: int = 50) -> DataFrame:
-    """Gaussian kernel density on an evenly spaced grid per column (Scott-style bandwidth s n^(-1/5)).
+    """Gaussian kernel density on an evenly spaced grid per column (bandwidth s n^(-1/5)).
 
-    One pass gets n, s, min and max per column; a second pass sums the kernel
-    for every grid point as separate aggregate expressions, so rows are never
+    One aggregate gets n, s, min and max per column. A second scan lets each
+    partition add up, with NumPy, the kernel of its values at every grid
+    point; Spark sums those partial (column, grid point) rows. Rows are never
     multiplied by the grid.
     """
+    import pandas as pd
+
     st = df.agg(*[x for i, c in enumerate(cols) for x in (
         F.count(col(c)).alias(f"n{i}"), F.stddev_samp(col(c)).alias(f"s{i}"),
         F.min(col(c)).alias(f"lo{i}"), F.max(col(c)).alias(f"hi{i}"))]).first()
-    grids, aggs = {}, []
+    grids = {}
     for i, c in enumerate(cols):
         n, s, lo, hi = st[f"n{i}"], st[f"s{i}"], st[f"lo{i}"], st[f"hi{i}"]
-        if not n:
-            continue
-        xs = [lo + k * (hi - lo) / (points - 1) for k in range(points)]
-        h = s * n ** (-0.2) if s else None
-        grids[c] = (xs, h, n)
-        if h:
-            for k, x in enumerate(xs):
-                aggs.append(F.sum(F.exp(F.lit(-0.5) * F.pow((F.lit(x) - col(c)) / F.lit(h), 2))).alias(f"k{i}_{k}"))
-    sums = df.agg(*aggs).first() if aggs else None
+        if n:
+            xs = np.array([lo + k * (hi - lo) / (points - 1) for k in range(points)])
+            grids[i] = (xs, s * n ** (-0.2) if s else None, n)
+    active = [i for i, (_, h, _) in grids.items() if h]
+    names = [f"v{i}" for i in active]
+
+    def partial_sums(batches):
+        acc = {i: np.zeros(points) for i in active}
+        for pdf in batches:
+            for i, name in zip(active, names):
+                v = pdf[name].to_numpy(dtype=float, na_value=np.nan)
+                v = v[~np.isnan(v)]
+                xs, h, _ = grids[i]
+                for start in range(0, len(v), 4096):
+                    u = (xs[None, :] - v[start:start + 4096, None]) / h
+                    acc[i] += np.exp(-0.5 * u * u).sum(axis=0)
+        yield pd.DataFrame({"c": np.repeat(np.array(active, dtype="int32"), points),
+                            "k": np.tile(np.arange(points, dtype="int32"), len(active)),
+                            "s": np.concatenate([acc[i] for i in active]) if active else np.zeros(0)})
+
+    sums = {}
+    if active:
+        data = df.select(*[col(cols[i]).cast("double").alias(f"v{i}") for i in active])
+        for r in data.mapInPandas(partial_sums, "c int, k int, s double").groupBy("c", "k").agg(
+                F.sum("s").alias("s")).collect():
+            sums[(r.c, r.k)] = r.s
     rows = []
     for i, c in enumerate(cols):
-        if c not in grids:
+        if i not in grids:
             continue
-        xs, h, n = grids[c]
+        xs, h, n = grids[i]
         for k, x in enumerate(xs):
-            d = None if not h else sums[f"k{i}_{k}"] / (n * h * math.sqrt(2 * math.pi))
+            d = None if not h else sums[(i, k)] / (n * h * math.sqrt(2 * math.pi))
             rows.append((c, k, float(x), d))
     return df.sparkSession.createDataFrame(rows, "column string, grid_index int, x double, density double")
 
@@ -341,28 +375,33 @@ def percentile_table(df: DataFrame, cols: Sequence[str], levels: Sequence[float]
 
 
 def correlation_pairs(df: DataFrame, cols: Sequence[str], high: float = 0.6) -> DataFrame:
-    """Pearson correlation of every unordered pair (table order), pairwise complete, in one aggregate."""
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    wide = df.agg(*[pearson(col(cols[i]), col(cols[j])).alias(f"r{k}") for k, (i, j) in enumerate(pairs)])
-    items = F.array(*[F.struct(F.lit(cols[i]).alias("column_a"), F.lit(cols[j]).alias("column_b"),
-                               F.col(f"r{k}").alias("corr")) for k, (i, j) in enumerate(pairs)])
-    return wide.select(F.explode(items).alias("e")).select("e.*").select(
-        "column_a", "column_b", "corr", F.abs("corr").alias("abs_corr"), (F.abs("corr") > high).alias("high"))
+    """Pearson correlation of every unordered pair (table order), pairwise complete, from one moments scan."""
+    from mixcraft.operators.moments import cross_moments
+
+    r = cross_moments(df, cols).correlation()
+    rows = []
+    for i in range(len(cols)):
+        for j in range(i + 1, len(cols)):
+            v = None if np.isnan(r[i, j]) else float(r[i, j])
+            rows.append((cols[i], cols[j], v, None if v is None else abs(v), None if v is None else abs(v) > high))
+    return df.sparkSession.createDataFrame(
+        rows, "column_a string, column_b string, corr double, abs_corr double, high boolean")
 
 
 def covariance_top_pairs(df: DataFrame, cols: Sequence[str], k: int = 50) -> DataFrame:
-    """The k pairs with the largest |corr|, with sample covariance; ties by table order."""
+    """The k pairs with the largest |corr|, with sample covariance; ties by table order.
+
+    Pairs use rows where both values are present (null and NaN are missing).
+    """
+    from mixcraft.operators.moments import cross_moments
+
+    m = cross_moments(df, cols)
+    r, c = m.correlation(), m.covariance(ddof=1)
     pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    x = {c: present(col(c)) for c in cols}
-    wide = df.agg(*[y for n, (i, j) in enumerate(pairs) for y in (
-        covariance_samp(x[cols[i]], x[cols[j]]).alias(f"c{n}"), pearson(x[cols[i]], x[cols[j]]).alias(f"r{n}"))])
-    items = F.array(*[F.struct(F.lit(i).alias("__i"), F.lit(j).alias("__j"), F.lit(cols[i]).alias("column_a"),
-                               F.lit(cols[j]).alias("column_b"), F.col(f"c{n}").alias("covariance"),
-                               F.col(f"r{n}").alias("corr")) for n, (i, j) in enumerate(pairs)])
-    long = wide.select(F.explode(items).alias("e")).select("e.*")
-    w = Window.orderBy(F.abs("corr").desc_nulls_last(), F.col("__i"), F.col("__j"))
-    return long.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
-        "rank", "column_a", "column_b", "covariance", "corr")
+    pairs.sort(key=lambda ij: (np.isnan(r[ij]), -abs(r[ij]) if not np.isnan(r[ij]) else 0.0, ij[0], ij[1]))
+    rows = [(rank, cols[i], cols[j], None if np.isnan(c[i, j]) else float(c[i, j]),
+             None if np.isnan(r[i, j]) else float(r[i, j])) for rank, (i, j) in enumerate(pairs[:k], start=1)]
+    return df.sparkSession.createDataFrame(rows, "rank int, column_a string, column_b string, covariance double, corr double")
 
 
 def target_correlation(df: DataFrame, cols: Sequence[str], target: str, group: str) -> DataFrame:

@@ -92,7 +92,8 @@ def group_kfold(df: DataFrame, group: str, k: int, name: str = "fold") -> DataFr
     groups = df.select(col(group).alias("__g")).distinct()
     dealt = groups.select("__g", F.pmod(F.row_number().over(Window.orderBy("__g")) - 1, F.lit(k))
                           .cast("int").alias(name))
-    return df.join(F.broadcast(dealt), col(group).eqNullSafe(F.col("__g")), "left").drop("__g")
+    # One row per group: adaptive execution broadcasts it when it is small.
+    return df.join(dealt, col(group).eqNullSafe(F.col("__g")), "left").drop("__g")
 
 
 def ceil_share(n: int, share: float) -> int:

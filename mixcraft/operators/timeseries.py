@@ -141,11 +141,39 @@ def adstock_expr(x: Column, window, half_life: float) -> Column:
     return F.aggregate(vals, F.lit(0.0), lambda acc, v: acc * F.lit(d) + v)
 
 
+def adstock_running_expr(x: Column, window, half_life: float) -> Column:
+    """y_t = d^t * sum_{s <= t} x_s d^(-s), with t the row position in the series.
+
+    One running sum per series (incremental, no per-row arrays). Exact while
+    d^(-t) stays within double range, i.e. for series shorter than about
+    900 h rows; ``adstock`` checks that before choosing this form.
+    """
+    d = adstock_decay(half_life)
+    t = F.row_number().over(window).cast("double")
+    running = F.sum(F.coalesce(x, F.lit(0.0)) * F.pow(F.lit(d), -t)).over(
+        window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return F.pow(F.lit(d), t) * running
+
+
+def longest_series(df: DataFrame, group: Sequence[str]) -> int:
+    """Row count of the longest group (one small aggregate)."""
+    row = df.groupBy(*[col(g) for g in group]).count().agg(F.max("count")).first()
+    return int(row[0] or 0)
+
+
 def adstock(df: DataFrame, group: Sequence[str], order: Sequence[str], cols: Sequence[str],
-            half_lives: Sequence[float]) -> DataFrame:
-    """``{c}_{h}_adstock`` for every column and half-life, per group in time order."""
+            half_lives: Sequence[float], method: str = "auto") -> DataFrame:
+    """``{c}_{h}_adstock`` for every column and half-life, per group in time order.
+
+    ``method`` is 'running' (running sums, linear work), 'fold' (bounded
+    trailing fold, any series length) or 'auto', which takes the running form
+    when the longest series is short enough for it to be exact.
+    """
     w = _window(group, order)
-    return df.withColumns({f"{c}_{_fmt(h)}_adstock": adstock_expr(col(c), w, h)
+    if method == "auto":
+        method = "running" if longest_series(df, group) <= 900 * min(half_lives) else "fold"
+    make = adstock_running_expr if method == "running" else adstock_expr
+    return df.withColumns({f"{c}_{_fmt(h)}_adstock": make(col(c), w, h)
                            for c in cols for h in half_lives})
 
 

@@ -31,6 +31,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None
     return df
 
 
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it has fewer partitions than cores.
+
+    Large inputs already arrive in many splits and are returned unchanged (no
+    shuffle); a small file with one or two row groups would otherwise run its
+    row-level work on one or two cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def output_root(spark: SparkSession, data_dir: str) -> str:
     """Folder for job outputs: the ``mixcraft.output.dir`` setting, else the session's warehouse.
 

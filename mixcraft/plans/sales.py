@@ -34,7 +34,7 @@ from mixcraft.operators.features import (apply_target_encoding, fit_target_encod
 from mixcraft.operators.models import LinearFit, ols
 from mixcraft.operators.split import kfold, sample_rows, stratified_split
 from mixcraft.operators.timeseries import customer_history
-from mixcraft.plans.common import output_path, read_table
+from mixcraft.plans.common import output_path, read_table, spread_small
 from mixcraft.sources import schemas
 from mixcraft.sources.fingerprint import table_fingerprint as fingerprint_of
 
@@ -54,12 +54,12 @@ HISTORY_ORDER = ["order_no", "invoice_no", "sku", "exported_at", "quantity"]
 
 def raw_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger export read with its declared schema, plus the stable row identity."""
-    return read_table(spark, data_dir, "order_lines", schemas.ORDER_LINES, row_id=True)
+    return spread_small(read_table(spark, data_dir, "order_lines", schemas.ORDER_LINES, row_id=True))
 
 
 def raw_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue read with its declared all-text schema, plus the file-order identity."""
-    return read_table(spark, data_dir, "product_master", schemas.PRODUCT_MASTER, row_id=True)
+    return spread_small(read_table(spark, data_dir, "product_master", schemas.PRODUCT_MASTER, row_id=True))
 
 
 # ---------------------------------------------------------------------------
@@ -134,11 +134,24 @@ def sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_sales(good, clean_products(raw_product_master(spark, data_dir)))
 
 
+def written_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned products and then the sales table; return a scan of the written sales rows.
+
+    The product table is written first so the key check and the join read it
+    instead of recomputing it; later stages read the written sales table, so
+    a lost executor recomputes from there rather than from the raw export.
+    """
+    prod_path = output_path(spark, data_dir, "clean_products")
+    clean_products(raw_product_master(spark, data_dir)).write.mode("overwrite").parquet(prod_path)
+    good, _ = clean_orders(raw_order_lines(spark, data_dir))
+    out = output_path(spark, data_dir, "sales")
+    build_sales(good, spark.read.parquet(prod_path)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def build_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join cleaned lines to cleaned products (failing on a repeated product key) and write the sales table."""
-    out = output_path(spark, data_dir, "sales")
-    sales_table(spark, data_dir).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).drop(*ROW_ID)
+    return written_sales_table(spark, data_dir).drop(*ROW_ID)
 
 
 # ---------------------------------------------------------------------------
@@ -157,18 +170,28 @@ def customer_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
                     "first_time_customer", "days_since_last_purchase")
 
 
-def price_deciles(df: DataFrame, price: str = "unit_price", name: str = "price_decile") -> DataFrame:
-    """Decile bin 1..10 from exact 0.1..0.9 quantiles, closed on the right, equal prices sharing a bin."""
+def price_edges(df: DataFrame, price: str = "unit_price") -> list[float]:
+    """Distinct exact 0, 0.1, ..., 1 quantiles (linear interpolation) of the non-null prices."""
     probs = [i / 10 for i in range(11)]
     q = df.agg(F.percentile(col(price), F.array(*[F.lit(p) for p in probs])).alias("q")).first()["q"] or []
-    edges = F.array(*[F.lit(float(e)) for e in sorted(set(q))])
-    return df.withColumn(name, bin_from_edges(col(price), edges))
+    return sorted(set(q))
+
+
+def price_deciles(df: DataFrame, edges: list[float], price: str = "unit_price", name: str = "price_decile") -> DataFrame:
+    """Decile bin 1..10 against the edges, closed on the right, equal prices sharing a bin."""
+    return df.withColumn(name, bin_from_edges(col(price), F.array(*[F.lit(float(e)) for e in edges])))
 
 
 def split_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales rows with history features, price decile and split (train/test), row identity kept."""
-    h = with_history(sales_table(spark, data_dir)).filter(F.col("unit_price").isNotNull())
-    d = price_deciles(h)
+    """Sales rows with history features, price decile and split (train/test), row identity kept.
+
+    History uses every sales row; rows without a price are dropped afterwards.
+    The decile edges only need the price column of the written sales table.
+    """
+    sales = written_sales_table(spark, data_dir)
+    edges = price_edges(sales)
+    h = with_history(sales).filter(F.col("unit_price").isNotNull())
+    d = price_deciles(h, edges)
     return stratified_split(d, F.col("price_decile"), ROW_ID, test_size=0.2, seed=42, broadcast_counts=True)
 
 
@@ -178,9 +201,7 @@ SPLIT_COLUMNS = ORDER_COLUMNS + [c for c in PRODUCT_COLUMNS if c != "sku"] + [
 
 def sales_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the sales table 80/20 within price deciles; write features and targets per side."""
-    out = output_path(spark, data_dir, "sales_split")
-    split_sales(spark, data_dir).select(*SPLIT_COLUMNS, *ROW_ID).write.mode("overwrite").parquet(out)
-    df = spark.read.parquet(out)
+    df = spark.read.parquet(_split_table(spark, data_dir))
     feats = [c for c in SPLIT_COLUMNS if c not in ("unit_price", "split")]
     for side in ("train", "test"):
         part = df.filter(F.col("split") == side)
@@ -373,7 +394,7 @@ def sales_grid_search(spark: SparkSession, data_dir: str, num_trees: int = 500,
 
 def weekly_sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and average price per business unit and Sunday-starting week."""
-    s = sales_table(spark, data_dir)
+    s = written_sales_table(spark, data_dir)
     agg = s.groupBy("business_unit", week_start_sunday(F.col("ledger_date")).alias("week_start")).agg(
         F.sum("quantity").cast("bigint").alias("units"), F.sum("selling_price").alias("sales"),
         F.count(F.lit(1)).cast("bigint").alias("n_lines"))
