@@ -389,6 +389,7 @@ def logit(df: DataFrame, features: Sequence[str], label: str, max_iter: int = 10
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GeneralizedLinearRegression
 
+    df = complete_rows(df, list(features) + [label]) if features else df
     classes = df.select(col(label)).distinct().limit(3).count()
     if classes < 2:
         raise ValueError("the target has one class")
