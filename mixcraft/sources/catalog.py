@@ -13,12 +13,30 @@ def table_name(label: str) -> str:
 
 
 def save_table(df: DataFrame, label: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Save ``df`` as a managed catalog table, replacing an existing table of that name."""
+    """Save ``df`` as a managed catalog table, replacing an existing table of that name.
+
+    A catalog that does not persist between sessions forgets its tables while
+    their managed folders stay in the warehouse, and Spark refuses to create a
+    managed table over such a folder. In that case the folder is registered
+    under the name and its rows are overwritten, so the name still resolves
+    to exactly the new rows.
+    """
+    spark = df.sparkSession
     name = table_name(label)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        df.write.insertInto(name, overwrite=True)
+        return name
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.saveAsTable(name)
+    try:
+        w.saveAsTable(name)
+    except Exception as err:
+        if "LOCATION_ALREADY_EXISTS" not in str(err):
+            raise
+        location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+        spark.catalog.createTable(name, path=location, source=fmt)
+        df.write.insertInto(name, overwrite=True)
     return name
 
 
