@@ -83,3 +83,43 @@ def negate(pred: Column) -> Column:
 
 def is_double(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.DoubleType, T.FloatType))
+
+
+def append_rows(*frames: DataFrame) -> DataFrame:
+    """Bag union by column name; columns missing from a frame become null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def align_outer(left: DataFrame, right: DataFrame, on: Sequence[str], null_safe: bool = True) -> DataFrame:
+    """Full outer join on ``on`` that coalesces the key columns and any other shared column (left first).
+
+    With ``null_safe`` null keys match each other, as pandas merges do.
+    """
+    on = list(on)
+    shared = [c for c in left.columns if c in right.columns and c not in on]
+    la = left.select(*[col(c).alias(f"__l_{c}") for c in left.columns])
+    ra = right.select(*[col(c).alias(f"__r_{c}") for c in right.columns])
+    cond = None
+    for k in on:
+        e = F.col(f"__l_{k}").eqNullSafe(F.col(f"__r_{k}")) if null_safe else F.col(f"__l_{k}") == F.col(f"__r_{k}")
+        cond = e if cond is None else cond & e
+    j = la.join(ra, cond, "full")
+    keep = [F.coalesce(F.col(f"__l_{c}"), F.col(f"__r_{c}")).alias(c) for c in on + shared]
+    keep += [F.col(f"__l_{c}").alias(c) for c in left.columns if c not in on and c not in shared]
+    keep += [F.col(f"__r_{c}").alias(c) for c in right.columns if c not in on and c not in shared]
+    return j.select(*keep)
+
+
+def sort_rows(df: DataFrame, by: Sequence[str], ascending: Sequence[bool] | bool = True) -> DataFrame:
+    """Multi-key sort with nulls last in both directions."""
+    asc = [ascending] * len(by) if isinstance(ascending, bool) else list(ascending)
+    return df.orderBy(*[col(c).asc_nulls_last() if a else col(c).desc_nulls_last() for c, a in zip(by, asc)])
+
+
+def head_rows(df: DataFrame, n: int, by: Sequence[str], last: bool = False) -> DataFrame:
+    """First (or last) n rows by an explicit order: a distributed top-n."""
+    order = [col(c).desc_nulls_first() if last else col(c).asc_nulls_last() for c in by]
+    return df.orderBy(*order).limit(n)

@@ -278,6 +278,30 @@ def tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.select("tract_id", F.col(TARGET).alias("actual"), "prediction")
 
 
+def regression_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares, random forest and boosted trees of house value, scored side by side on the test tracts.
+
+    All three fit the same prepared features of the stratified train tracts;
+    the metrics (RMSE, MAPE, WMAPE, R2, adjusted R2) come from one aggregate
+    over the stacked predictions.
+    """
+    from mixcraft.operators.evaluate import compare_regressions
+
+    prep = _prepared(spark, data_dir)
+    split = stratified_tracts(spark, data_dir).select("tract_id", "split")
+    data = assemble(prep.join(split, "tract_id").fillna(0.0, subset=PREPARED_FEATURES), PREPARED_FEATURES).cache()
+    train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
+    preds = test.select("tract_id", TARGET)
+    for name, params in {"linear": {}, "forest": {"numTrees": 50, "maxDepth": 10},
+                         "boosted": {"maxIter": 60, "maxDepth": 5}}.items():
+        model = regressor(name, TARGET, **params).fit(train)
+        preds = preds.join(model.transform(test).select("tract_id", F.col("prediction").alias(name)), "tract_id")
+    out = compare_regressions(preds, TARGET, ["linear", "forest", "boosted"], p=len(PREPARED_FEATURES))
+    rows = out.collect()
+    data.unpersist()
+    return spark.createDataFrame([tuple(r) for r in rows], out.schema)
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear, tree, forest and boosted candidates ranked by mean R squared over three shared folds."""
     data = assemble(kfold(_prepared(spark, data_dir).fillna(0.0, subset=PREPARED_FEATURES), ["tract_id"], 3),

@@ -163,3 +163,14 @@ def test_response_curve_example(spark):
     assert len(rows) == 30 and min(rows) == -0.9 and max(rows) == 2.0
     assert rows[0.2].new_sales == pytest.approx(822.118800, rel=1e-7)
     assert rows[0.2].new_spend == pytest.approx(12.0)
+
+
+def test_append_rows_and_outer_alignment(spark):
+    from mixcraft.operators.clean import align_outer, append_rows
+
+    a = spark.createDataFrame([(1, "x", 1.0), (None, "n", 2.0)], "k int, s string, a double")
+    b = spark.createDataFrame([(2, "y", 5.0), (None, None, 6.0)], "k int, s string, b double")
+    stacked = append_rows(a, b)
+    assert stacked.count() == 4 and set(stacked.columns) == {"k", "s", "a", "b"}
+    out = {(r.k, r.s): (r.a, r.b) for r in align_outer(a, b, ["k"]).collect()}
+    assert out == {(1, "x"): (1.0, None), (None, "n"): (2.0, 6.0), (2, "y"): (None, 5.0)}
