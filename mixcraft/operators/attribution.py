@@ -288,9 +288,12 @@ def baseline_constants(df: DataFrame, rules: Mapping[str, str | None]) -> dict[s
             aggs.append(F.min(col(v)).alias(v))
         elif kind == "max":
             aggs.append(F.max(col(v)).alias(v))
-        elif kind == "median":
-            aggs.append(F.percentile(col(v), 0.5).alias(v))
     row = df.agg(*aggs).first().asDict() if aggs else {}
+    medians_of = [v for v, (kind, _) in parsed.items() if kind == "median"]
+    if medians_of:
+        from mixcraft.operators.quantiles import exact_quantiles
+
+        row.update({v: q[0] for v, q in exact_quantiles(df, medians_of, [0.5]).items()})
     out: dict[str, float | None] = {}
     for v, (kind, value) in parsed.items():
         if kind in ("mean", "min", "max", "median"):

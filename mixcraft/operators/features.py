@@ -38,11 +38,12 @@ def load_json(spark: SparkSession, path: str) -> dict:
 
 
 def medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    """Exact medians (linear interpolation) of several columns in one pass."""
+    """Exact medians (linear interpolation) of several columns."""
+    from mixcraft.operators.quantiles import exact_quantiles
+
     if not cols:
         return {}
-    row = df.agg(*[F.percentile(col(c), 0.5).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    return {c: row[f"m{i}"] for i, c in enumerate(cols)}
+    return {c: v[0] for c, v in exact_quantiles(df, list(cols), [0.5]).items()}
 
 
 def modes(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
@@ -139,9 +140,10 @@ def fit_clip_bounds(df: DataFrame, cols: Sequence[str], method: str = "mean", k:
             m, s = row[f"m{i}"], row[f"s{i}"]
             out[c] = (None, None) if m is None else (m - k * (s or 0.0), m + k * (s or 0.0))
         return out
-    row = df.agg(*[F.percentile(col(c), F.array(F.lit(lower_q), F.lit(upper_q))).alias(f"q{i}")
-                   for i, c in enumerate(cols)]).first()
-    return {c: tuple(row[f"q{i}"]) if row[f"q{i}"] else (None, None) for i, c in enumerate(cols)}
+    from mixcraft.operators.quantiles import exact_quantiles
+
+    q = exact_quantiles(df, list(cols), [lower_q, upper_q])
+    return {c: (q[c][0], q[c][1]) for c in cols}
 
 
 def treat_outliers(df: DataFrame, bounds: Mapping[str, tuple[float | None, float | None]],
@@ -301,9 +303,10 @@ class HousingPreparation:
 
 def quantile_edges(df: DataFrame, column: str, n_bins: int = 10) -> list[float]:
     """Distinct quantile edges 0, 1/n, ..., 1 (linear interpolation)."""
+    from mixcraft.operators.quantiles import exact_quantiles
+
     probs = [i / n_bins for i in range(n_bins + 1)]
-    row = df.agg(F.percentile(col(column), F.array(*[F.lit(p) for p in probs])).alias("q")).first()
-    return sorted(set(row["q"] or []))
+    return sorted({v for v in exact_quantiles(df, {column: col(column).cast("double")}, probs)[column] if v is not None})
 
 
 def woe_table(df: DataFrame, level: Column, target: str) -> DataFrame:

@@ -329,8 +329,9 @@ def mixed_effects(df: DataFrame, group: str, features: Sequence[str], target: st
     """Linear mixed model y = X b + X u_g + e, u_g ~ N(0, D), e ~ N(0, s2), no intercept.
 
     Sufficient statistics X'X, X'y and y'y per group come from one grouped
-    aggregate; EM (Laird and Ware 1982) then iterates on those p x p
-    matrices only. Returns fixed effects, per-group random effects and the
+    aggregate; EM (Laird and Ware 1982) then iterates on those small matrices
+    only, with every group's E-step solved at once as stacked arrays (no
+    loop over groups). Returns fixed effects, per-group random effects and the
     averaged group coefficients.
     """
     features = list(features)
@@ -338,43 +339,33 @@ def mixed_effects(df: DataFrame, group: str, features: Sequence[str], target: st
     stats = grouped_gram(data, group, features + [target])
     p = len(features)
     groups = sorted(stats, key=lambda g: (g is None, g))
-    xx = {g: stats[g][1][:p, :p] for g in groups}
-    xy = {g: stats[g][1][:p, p] for g in groups}
-    yy = {g: stats[g][1][p, p] for g in groups}
-    ns = {g: stats[g][0] for g in groups}
-    n_tot = sum(ns.values())
-    sxx = sum(xx.values())
-    sxy = sum(xy.values())
-    b = np.linalg.pinv(sxx, hermitian=True) @ sxy
-    s2 = max(sum(yy.values()) - 2 * b @ sxy + b @ sxx @ b, 1e-12) / max(n_tot - p, 1)
+    gram = np.stack([stats[g][1] for g in groups]) if groups else np.zeros((0, p + 1, p + 1))
+    xx, xy, yy = gram[:, :p, :p], gram[:, :p, p], gram[:, p, p]
+    n_tot = sum(stats[g][0] for g in groups)
+    sxx, sxy = xx.sum(axis=0), xy.sum(axis=0)
+    sxx_inv = np.linalg.pinv(sxx, hermitian=True)
+    b = sxx_inv @ sxy
+    s2 = max(yy.sum() - 2 * b @ sxy + b @ sxx @ b, 1e-12) / max(n_tot - p, 1)
     d = np.eye(p) * s2
-    u = {}
+    u = np.zeros((len(groups), p))
     for _ in range(max_iter):
-        d_inv = np.linalg.pinv(d, hermitian=True)
-        new_d = np.zeros((p, p))
-        rss = 0.0
-        trace = 0.0
-        for g in groups:
-            c = np.linalg.pinv(xx[g] / s2 + d_inv, hermitian=True)
-            r = xy[g] - xx[g] @ b
-            u[g] = c @ r / s2
-            new_d += np.outer(u[g], u[g]) + c
-            ug = u[g]
-            res = yy[g] - 2 * (b + ug) @ xy[g] + (b + ug) @ xx[g] @ (b + ug)
-            rss += res
-            trace += np.trace(xx[g] @ c)
-        new_d /= len(groups)
+        c = np.linalg.pinv(xx / s2 + np.linalg.pinv(d, hermitian=True)[None, :, :], hermitian=True)
+        r = xy - xx @ b
+        u = np.einsum("gij,gj->gi", c, r) / s2
+        new_d = (np.einsum("gi,gj->ij", u, u) + c.sum(axis=0)) / len(groups)
+        bu = b[None, :] + u
+        rss = (yy - 2 * np.einsum("gi,gi->g", bu, xy) + np.einsum("gi,gij,gj->g", bu, xx, bu)).sum()
+        trace = np.einsum("gij,gji->g", xx, c).sum()
         new_s2 = max((rss + trace) / n_tot, 1e-12)
-        rhs = sxy - sum(xx[g] @ u[g] for g in groups)
-        new_b = np.linalg.pinv(sxx, hermitian=True) @ rhs
+        new_b = sxx_inv @ (sxy - np.einsum("gij,gj->i", xx, u))
         change = np.max(np.abs(new_b - b)) + abs(new_s2 - s2)
         b, d, s2 = new_b, new_d, new_s2
         if change < tol:
             break
-    per_group = {g: b + u[g] for g in groups}
-    avg = np.mean(np.stack([per_group[g] for g in groups]), axis=0) if groups else b
-    return {"features": features, "fixed": b, "random": u, "group_coef": per_group,
-            "averaged": avg, "sigma2": s2, "D": d, "groups": groups}
+    per_group = {g: b + u[k] for k, g in enumerate(groups)}
+    avg = (b + u).mean(axis=0) if groups else b
+    return {"features": features, "fixed": b, "random": {g: u[k] for k, g in enumerate(groups)},
+            "group_coef": per_group, "averaged": avg, "sigma2": s2, "D": d, "groups": groups}
 
 
 # ---------------------------------------------------------------------------

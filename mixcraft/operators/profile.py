@@ -254,9 +254,13 @@ def outlier_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     Statistics (one aggregate over finite values) are bounded by the column
     count; the counting pass uses them as literals.
     """
+    from mixcraft.operators.quantiles import exact_quantiles
+
     stats = df.agg(*[x for i, c in enumerate(cols) for x in (
-        F.avg(finite(col(c))).alias(f"m{i}"), F.stddev_samp(finite(col(c))).alias(f"s{i}"),
-        F.percentile(finite(col(c)), F.array(F.lit(0.25), F.lit(0.75))).alias(f"q{i}"))]).first()
+        F.avg(finite(col(c))).alias(f"m{i}"), F.stddev_samp(finite(col(c))).alias(f"s{i}"))]).first().asDict()
+    quartiles = exact_quantiles(df, {c: finite(col(c)) for c in cols}, [0.25, 0.75])
+    for i, c in enumerate(cols):
+        stats[f"q{i}"] = None if quartiles[c][0] is None else quartiles[c]
     aggs = []
     for i, c in enumerate(cols):
         x = finite(col(c))
@@ -360,14 +364,12 @@ def percentile_levels() -> list[float]:
 
 def percentile_table(df: DataFrame, cols: Sequence[str], levels: Sequence[float] | None = None) -> DataFrame:
     """Percentile curve per column (exact, linear interpolation) from one aggregate."""
+    from mixcraft.operators.quantiles import exact_quantiles
+
     levels = list(levels or percentile_levels())
-    arr = F.array(*[F.lit(p / 100.0) for p in levels])
-    wide = df.agg(*[F.percentile(col(c), arr).alias(f"q{i}") for i, c in enumerate(cols)])
-    lv = F.array(*[F.lit(float(p)) for p in levels])
-    items = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"q{i}").alias("vals")) for i, c in enumerate(cols)])
-    long = wide.select(F.explode(items).alias("e")).select("e.column", F.arrays_zip(lv.alias("pct"), F.col("e.vals").alias("value")).alias("z"))
-    return long.select("column", F.explode("z").alias("p")).select("column", F.col("p.pct").alias("pct"),
-                                                                    F.col("p.value").alias("value"))
+    q = exact_quantiles(df, list(cols), [p / 100.0 for p in levels])
+    rows = [(c, float(p), v) for c in cols for p, v in zip(levels, q[c])]
+    return df.sparkSession.createDataFrame(rows, "column string, pct double, value double")
 
 
 # ---------------------------------------------------------------------------
@@ -445,12 +447,17 @@ def information_scores(df: DataFrame, features: Sequence[str], target: str, n_bi
     Edges come from one aggregate of exact percentiles; joint bin counts from
     one grouped aggregate over an unpivoted (feature, bin, target bin) table.
     """
-    probs = F.array(*[F.lit(i / n_bins) for i in range(n_bins + 1)])
+    from mixcraft.operators.quantiles import exact_quantiles
+
+    probs = [i / n_bins for i in range(n_bins + 1)]
     y = col(target)
-    edges = df.agg(*[x for i, f in enumerate(features) for x in (
-        F.percentile(col(f), probs).alias(f"ef{i}"),
-        F.percentile(F.when(col(f).isNotNull(), y), probs).alias(f"et{i}"),
-        pearson(col(f), y).alias(f"r{i}"))]).first()
+    exprs = {}
+    for i, f in enumerate(features):
+        exprs[f"ef{i}"] = col(f)
+        exprs[f"et{i}"] = F.when(col(f).isNotNull(), y)
+    q = exact_quantiles(df, exprs, probs)
+    corr = df.agg(*[pearson(col(f), y).alias(f"r{i}") for i, f in enumerate(features)]).first()
+    edges = {**{k: [v for v in vals if v is not None] for k, vals in q.items()}, **corr.asDict()}
 
     def dedup(a):
         return sorted(set(a or []))

@@ -172,9 +172,10 @@ def customer_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_edges(df: DataFrame, price: str = "unit_price") -> list[float]:
     """Distinct exact 0, 0.1, ..., 1 quantiles (linear interpolation) of the non-null prices."""
+    from mixcraft.operators.quantiles import exact_quantiles
+
     probs = [i / 10 for i in range(11)]
-    q = df.agg(F.percentile(col(price), F.array(*[F.lit(p) for p in probs])).alias("q")).first()["q"] or []
-    return sorted(set(q))
+    return sorted({v for v in exact_quantiles(df, [price], probs)[price] if v is not None})
 
 
 def price_deciles(df: DataFrame, edges: list[float], price: str = "unit_price", name: str = "price_decile") -> DataFrame:
