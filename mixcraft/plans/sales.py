@@ -525,3 +525,12 @@ def product_duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     from mixcraft.operators.profile import duplicate_columns
 
     return duplicate_columns(_catalogue(spark, data_dir))
+
+
+def order_lines_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the order lines as headed CSV and read them back with the declared schema."""
+    from mixcraft.sources.files import read_csv, write_csv
+
+    path = output_path(spark, data_dir, "order_lines_csv")
+    write_csv(read_table(spark, data_dir, "order_lines", schemas.ORDER_LINES), path)
+    return read_csv(spark, path, schema=schemas.ORDER_LINES)

@@ -16,10 +16,15 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 
+# Timestamp text layout with microseconds, so CSV round trips keep full precision.
+MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: StructType | str | None = None,
              **options) -> DataFrame:
     """Headed CSV; a declared ``schema`` avoids the extra pass of type inference."""
-    reader = spark.read.option("header", True).options(**options)
+    opts = {"timestampNTZFormat": MICROS, "timestampFormat": MICROS, **options}
+    reader = spark.read.option("header", True).options(**opts)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -34,7 +39,10 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str], schema: StructT
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
-    df.write.mode(mode).option("header", True).options(**options).csv(path)
+    """Headed CSV that keeps leading and trailing blanks (Spark trims them on write by default)."""
+    opts = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+            "timestampNTZFormat": MICROS, "timestampFormat": MICROS, **options}
+    df.write.mode(mode).options(**opts).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",

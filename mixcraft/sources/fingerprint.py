@@ -1,10 +1,11 @@
 """Order-independent content fingerprint of a table.
 
 Each row is encoded canonically (type-tagged, length-prefixed values, with
-distinct markers for null and NaN), hashed with SHA-256, and the hash prefixes
-are summed as exact decimals. A sum is independent of row order and
-partitioning, and changes when a row is repeated or any value changes.
-The work is one pass with partial aggregation; only one row reaches the driver.
+distinct markers for null and NaN) and hashed twice with differently seeded
+64-bit xxhash (128 bits per row); the hashes are summed as exact decimals.
+A sum is independent of row order and partitioning, and changes when a row
+is repeated or any value changes. The work is one pass with partial
+aggregation; only one row reaches the driver.
 """
 
 from __future__ import annotations
@@ -30,22 +31,20 @@ def _encode(name: str, dtype: T.DataType) -> Column:
     return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("~"))
 
 
-def _slice_sum(h: Column, start: int) -> Column:
-    part = F.conv(F.substring(h, start, 15), 16, 10).cast("decimal(38,0)")
-    return F.sum(part)
+_OFFSET = 1 << 63
+
+
+def _hash_sum(enc: Column, salt: str) -> Column:
+    h = F.xxhash64(F.lit(salt), enc).cast("decimal(20,0)") + F.lit(_OFFSET).cast("decimal(20,0)")
+    return F.sum(h.cast("decimal(38,0)"))
 
 
 def table_fingerprint(df: DataFrame) -> DataFrame:
     """One row: ``row_count`` and ``fingerprint`` (hex digest of the row multiset)."""
     enc = F.concat_ws("|", *[_encode(f.name, f.dataType) for f in df.schema.fields])
-    hashed = df.select(F.sha2(enc, 256).alias("h"))
-    agg = hashed.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        _slice_sum(F.col("h"), 1).alias("s1"),
-        _slice_sum(F.col("h"), 16).alias("s2"),
-        _slice_sum(F.col("h"), 31).alias("s3"),
-        _slice_sum(F.col("h"), 46).alias("s4"),
-    )
+    agg = df.select(enc.alias("e")).agg(
+        F.count(F.lit(1)).alias("row_count"), _hash_sum(F.col("e"), "a").alias("s1"),
+        _hash_sum(F.col("e"), "b").alias("s2"))
     digest = F.sha2(F.concat_ws(":", *[F.coalesce(F.col(c).cast("string"), F.lit("0"))
-                                        for c in ("row_count", "s1", "s2", "s3", "s4")]), 256)
+                                        for c in ("row_count", "s1", "s2")]), 256)
     return agg.select(F.col("row_count").cast("bigint"), digest.alias("fingerprint"))
