@@ -31,7 +31,8 @@ def _encode(name: str, dtype: T.DataType) -> Column:
     return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("~"))
 
 
-_OFFSET = 1 << 63
+# 2^63: shifts signed 64-bit hashes into the non-negative range before summing.
+_OFFSET = str(1 << 63)
 
 
 def _hash_sum(enc: Column, salt: str) -> Column:
