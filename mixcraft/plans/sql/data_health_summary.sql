@@ -5,7 +5,7 @@ with a as (
   from media_panel
 ),
 d as (select count(*) as n_distinct from (select distinct * from media_panel))
-select n_rows::bigint as n_rows, 16 as n_cols, 75.0 as numeric_col_pct, 25.0 as other_col_pct,
+select n_rows::bigint as n_rows, 16 as n_cols, 75.0::double as numeric_col_pct, 25.0::double as other_col_pct,
   100.0 * miss / (n_rows * 16) as missing_cell_pct, 100.0 * (n_rows - n_distinct) / n_rows as duplicate_row_pct,
   100.0 * dup_cols / 16 as duplicate_col_pct
 from a, d
