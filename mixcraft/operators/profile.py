@@ -43,17 +43,27 @@ def numeric_profile(df: DataFrame, cols: Sequence[str], group: str | None, time:
     v = F.col("value")
     aggs = [
         F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
-        F.percentile(v, F.array(*[F.lit(p) for p in NUMERIC_PROBS])).alias("__q"), F.max(v).alias("max"),
+        F.max(v).alias("max"),
         F.count_if(v.isNull()).alias("n_missing"), F.count(F.lit(1)).alias("__rows"),
         F.count_if(v == 0).alias("n_zero"),
     ]
     if time:
         aggs += [F.min(F.when(v.isNotNull(), col(time))).alias("first_week"),
                  F.max(F.when(v.isNotNull(), col(time))).alias("last_week")]
+    from mixcraft.operators.quantiles import grouped_quantiles
+
     if group:
         agg = long.groupingSets([[col(group), F.col("column")], [F.col("column")]], col(group), F.col("column")).agg(*aggs)
+        per_group = grouped_quantiles(long, [group, "column"], v, NUMERIC_PROBS)
+        overall = grouped_quantiles(long, ["column"], v, NUMERIC_PROBS).select(
+            F.lit(None).cast(long.schema[group].dataType).alias(group), "column", "__q")
+        q = per_group.unionByName(overall)
+        q = q.select(col(group).alias("__g"), F.col("column").alias("__c"), "__q")
+        agg = agg.join(q, col(group).eqNullSafe(F.col("__g")) & (F.col("column") == F.col("__c")), "left")
     else:
         agg = long.groupBy("column").agg(*aggs)
+        q = grouped_quantiles(long, ["column"], v, NUMERIC_PROBS).select(F.col("column").alias("__c"), "__q")
+        agg = agg.join(q, F.col("column") == F.col("__c"), "left")
     out = agg.select(
         *([col(group)] if group else []), "column", F.col("n").cast("bigint"), "mean", "std", "min",
         *[F.col("__q")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(NUMERIC_PROBS)], "max",
@@ -64,23 +74,30 @@ def numeric_profile(df: DataFrame, cols: Sequence[str], group: str | None, time:
 
 def segmented_profile(df: DataFrame, segment: str, cols: Sequence[str]) -> DataFrame:
     """Per segment and column: n, n_missing, mean, sample std, min, median, max."""
-    long = melt(df, [segment], cols)
+    from mixcraft.operators.quantiles import grouped_quantiles
+
+    long = melt(df, [segment], cols).withColumnRenamed(segment, "segment")
     v = F.col("value")
-    return long.groupBy(col(segment).alias("segment"), "column").agg(
+    stats = long.groupBy("segment", "column").agg(
         F.count(v).cast("bigint").alias("n"), F.count_if(v.isNull()).cast("bigint").alias("n_missing"),
-        F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
-        F.percentile(v, 0.5).alias("median"), F.max(v).alias("max"))
+        F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"))
+    med = grouped_quantiles(long, ["segment", "column"], v, [0.5]).select(
+        F.col("segment").alias("__s"), F.col("column").alias("__c"), F.col("__q")[0].alias("median"))
+    j = stats.join(med, F.col("segment").eqNullSafe(F.col("__s")) & (F.col("column") == F.col("__c")), "left")
+    return j.select("segment", "column", "n", "n_missing", "mean", "std", "min", "median", "max")
 
 
 def bivariate_summary(df: DataFrame, level: str, value: str) -> DataFrame:
     """Box statistics of ``value`` within each level."""
+    from mixcraft.operators.quantiles import grouped_quantiles
+
     v = col(value)
-    return df.groupBy(col(level)).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"), F.min(v).alias("min"),
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"),
-        F.max(v).alias("max"), F.avg(v).alias("mean")).select(
-        col(level), "n", "min", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-        F.col("__q")[2].alias("q3"), "max", "mean")
+    stats = df.groupBy(col(level)).agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.min(v).alias("min"),
+                                       F.max(v).alias("max"), F.avg(v).alias("mean"))
+    q = grouped_quantiles(df, [level], v, [0.25, 0.5, 0.75]).select(col(level).alias("__l"), "__q")
+    j = stats.join(q, col(level).eqNullSafe(F.col("__l")), "left")
+    return j.select(col(level), "n", "min", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
+                    F.col("__q")[2].alias("q3"), "max", "mean")
 
 
 def cross_tab(df: DataFrame, a: str, b: str) -> DataFrame:

@@ -122,3 +122,41 @@ def exact_quantiles(df: DataFrame, columns: Mapping[str, Column] | Sequence[str]
             vals.append(lo_v + (h - k) * (hi_v - lo_v))
         out[c] = vals
     return out
+
+
+def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: Column, probs: Sequence[float],
+                      direct_limit: int = 5_000_000, name: str = "__q", **kw) -> DataFrame:
+    """Exact percentiles per group as ``(keys..., name array<double>)``, one row per group with values.
+
+    Groups with at most ``direct_limit`` values share one grouped ``percentile``
+    aggregate. Larger groups (at most n / ``direct_limit`` of them, so their
+    key list is small) are each narrowed as in ``exact_quantiles``. Null keys
+    form groups of their own.
+    """
+    keys = list(keys)
+    probs = [float(p) for p in probs]
+    base = df.select(*[col(k).alias(k) for k in keys], _clean(value).alias("__v")).filter(F.col("__v").isNotNull())
+    big = (base.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("__n"))
+           .filter(F.col("__n") > direct_limit).drop("__n").collect())
+    arr = F.array(*[F.lit(p) for p in probs])
+    if not big:
+        return base.groupBy(*[col(k) for k in keys]).agg(F.percentile("__v", arr).alias(name))
+    spark = df.sparkSession
+    key_schema = base.select(*[col(k) for k in keys]).schema
+    big_keys = spark.createDataFrame([tuple(r) for r in big], key_schema).select(
+        *[col(k).alias(f"__k_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        e = col(k).eqNullSafe(F.col(f"__k_{k}"))
+        cond = e if cond is None else cond & e
+    small = base.join(F.broadcast(big_keys), cond, "left_anti")
+    out = small.groupBy(*[col(k) for k in keys]).agg(F.percentile("__v", arr).alias(name))
+    rows = []
+    for r in big:
+        part = base
+        for k in keys:
+            part = part.filter(col(k).eqNullSafe(F.lit(r[k])))
+        q = exact_quantiles(part, {"v": F.col("__v")}, probs, direct_limit=direct_limit, **kw)["v"]
+        rows.append(tuple(r) + (q,))
+    schema = key_schema.add(name, "array<double>")
+    return out.unionByName(spark.createDataFrame(rows, schema))

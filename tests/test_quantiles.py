@@ -31,3 +31,18 @@ def test_direct_path_and_empty_columns(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, None), (4.0, None)], "a double, b double")
     out = exact_quantiles(df, ["a", "b"], [0.5, 0.75])
     assert out["a"] == pytest.approx([2.0, 3.0]) and out["b"] == [None, None]
+
+
+def test_grouped_quantiles_large_group_path(spark):
+    from mixcraft.operators.quantiles import grouped_quantiles
+
+    rng = np.random.default_rng(9)
+    rows = [("a", float(v)) for v in rng.normal(size=3000)] + [(None, float(v)) for v in rng.integers(0, 5, 400)]
+    rows += [("b", float(v)) for v in range(10)] + [("b", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    direct = {r["g"]: r["__q"] for r in grouped_quantiles(df, ["g"], F.col("x"), PROBS).collect()}
+    forced = {r["g"]: r["__q"] for r in grouped_quantiles(df, ["g"], F.col("x"), PROBS, direct_limit=100, fanout=8,
+                                                   collect_limit=150).collect()}
+    assert set(direct) == set(forced) == {"a", "b", None}
+    for g in direct:
+        assert forced[g] == pytest.approx(direct[g], rel=1e-12, abs=1e-12)
