@@ -24,6 +24,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mixcraft.functions.columns import col
 
@@ -158,5 +159,5 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: Column, probs:
             part = part.filter(col(k).eqNullSafe(F.lit(r[k])))
         q = exact_quantiles(part, {"v": F.col("__v")}, probs, direct_limit=direct_limit, **kw)["v"]
         rows.append(tuple(r) + (q,))
-    schema = key_schema.add(name, "array<double>")
+    schema = key_schema.add(name, T.ArrayType(T.DoubleType()))
     return out.unionByName(spark.createDataFrame(rows, schema))
