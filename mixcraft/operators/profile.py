@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from mixcraft.functions.bins import bin_from_edges
 from mixcraft.functions.columns import col
-from mixcraft.functions.stats import covariance_samp, finite, pair_count, pearson, present
+from mixcraft.functions.stats import finite, pair_count, pearson, present
 
 
 def melt(df: DataFrame, keys: Sequence[str], cols: Sequence[str], cast: str | None = "double",

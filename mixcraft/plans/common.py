@@ -61,6 +61,19 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
+def scratch_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Location of an intermediate table written only to cut lineage.
+
+    It lives in the shared checkpoint folder when the session names one, else
+    beside the job outputs; either way it is on storage every executor reaches.
+    """
+    root = checkpoint_root(spark)
+    if not root:
+        return output_path(spark, data_dir, f"_intermediate/{name}")
+    tag = os.path.basename(data_dir.rstrip("/")) or "data"
+    return f"{root.rstrip('/')}/mixcraft/{tag}/{name}"
+
+
 PANEL_KEYS = ["ppg_item", "week_start"]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixcraft.functions.bins import bin_from_edges, equal_width_bin
-from mixcraft.functions.columns import col, double_columns
+from mixcraft.functions.columns import double_columns
 from mixcraft.operators import profile
 from mixcraft.operators.features import (HOUSING_NUMERIC, HOUSING_RATIOS, HousingPreparation, correlation_scores,
                                          fit_clip_bounds, income_band, level_column_name, quantile_edges,

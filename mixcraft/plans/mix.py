@@ -16,10 +16,10 @@ from mixcraft.functions.columns import col, double_columns
 from mixcraft.operators import attribution as attr
 from mixcraft.operators import profile, timeseries
 from mixcraft.operators.evaluate import regression_metrics
-from mixcraft.operators.features import fit_minmax, log1p_safe, minmax_scale
+from mixcraft.operators.features import fit_minmax, log1p_safe
 from mixcraft.operators.models import bayesian_linear, complete_rows, lasso_cv as lasso_cv_fit, mixed_effects
 from mixcraft.operators.split import group_kfold, random_split as random_split_op, sequential_split as seq_split
-from mixcraft.plans.common import PANEL_KEYS, collapsed_panel, output_path, read_table
+from mixcraft.plans.common import PANEL_KEYS, collapsed_panel, output_path, read_table, scratch_path
 from mixcraft.sources.catalog import register_and_read
 
 MEDIA = ["tv", "radio", "social", "display", "search"]
@@ -387,8 +387,9 @@ def mix_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = timeseries.seasonality_index(panel, "units_sold", "week_start")
     panel = timeseries.trend_index(panel, ["ppg_item"], ["week_start"]).withColumn("trend", F.col("trend").cast("double"))
     out = output_path(spark, data_dir, "mix_exploration")
-    panel.write.mode("overwrite").parquet(f"{out}/panel")
-    panel = spark.read.parquet(f"{out}/panel")
+    staged = scratch_path(spark, data_dir, "mix_exploration_panel")
+    panel.write.mode("overwrite").parquet(staged)
+    panel = spark.read.parquet(staged)
     cols = double_columns(panel)
     profile.zscore_outliers(panel, cols, "ppg_item", "week_start").write.mode("overwrite").parquet(f"{out}/outliers")
     profile.target_correlation(panel, [c for c in cols if c != "units_sold"], "units_sold", "ppg_item") \
@@ -452,8 +453,9 @@ def mix_attribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     wide, labels = decomposition_wide(spark, data_dir)
     out = output_path(spark, data_dir, "mix_attribution")
-    wide.write.mode("overwrite").parquet(f"{out}/decomposition")
-    wide = spark.read.parquet(f"{out}/decomposition")
+    staged = scratch_path(spark, data_dir, "mix_decomposition")
+    wide.write.mode("overwrite").parquet(staged)
+    wide = spark.read.parquet(staged)
     attr.rollup_periods(wide, "ppg_item", "week_start", labels).write.mode("overwrite").parquet(f"{out}/rollup")
     attr.value_by_year(wide, "ppg_item", "week_start", "avg_price", labels).write.mode("overwrite").parquet(
         f"{out}/value")

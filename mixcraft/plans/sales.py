@@ -34,7 +34,7 @@ from mixcraft.operators.features import (apply_target_encoding, fit_target_encod
 from mixcraft.operators.models import LinearFit, ols
 from mixcraft.operators.split import kfold, sample_rows, stratified_split
 from mixcraft.operators.timeseries import customer_history
-from mixcraft.plans.common import output_path, read_table, spread_small
+from mixcraft.plans.common import output_path, read_table, scratch_path, spread_small
 from mixcraft.sources import schemas
 from mixcraft.sources.fingerprint import table_fingerprint as fingerprint_of
 
@@ -294,7 +294,7 @@ def encoded_sales(spark: SparkSession, data_dir: str, save: bool = True) -> Data
 
 def _split_table(spark: SparkSession, data_dir: str) -> str:
     """Materialise the split table once per call chain (a written table cuts the lineage)."""
-    out = output_path(spark, data_dir, "sales_split")
+    out = scratch_path(spark, data_dir, "sales_split")
     split_sales(spark, data_dir).select(*SPLIT_COLUMNS, *ROW_ID).write.mode("overwrite").parquet(out)
     return out
 
@@ -305,7 +305,7 @@ def fit_sales_feature_transform(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _encoded_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = output_path(spark, data_dir, "sales_encoded")
+    out = scratch_path(spark, data_dir, "sales_encoded")
     encoded_sales(spark, data_dir).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
