@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,17 +62,20 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, data_dir: str, name: str) -> str:
+def scratch_path(spark: SparkSession, data_dir: str, name: str, unique: bool = True) -> str:
     """Location of an intermediate table written only to cut lineage.
 
     It lives in the shared checkpoint folder when the session names one, else
     beside the job outputs; either way it is on storage every executor reaches.
+    Each call gets its own folder (unless ``unique`` is off), so jobs running
+    side by side on the same input never read each other's intermediates.
     """
+    leaf = f"{name}/{uuid.uuid4().hex}" if unique else name
     root = checkpoint_root(spark)
     if not root:
-        return output_path(spark, data_dir, f"_intermediate/{name}")
+        return output_path(spark, data_dir, f"_intermediate/{leaf}")
     tag = os.path.basename(data_dir.rstrip("/")) or "data"
-    return f"{root.rstrip('/')}/mixcraft/{tag}/{name}"
+    return f"{root.rstrip('/')}/mixcraft/{tag}/{leaf}"
 
 
 PANEL_KEYS = ["ppg_item", "week_start"]

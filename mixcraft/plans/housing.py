@@ -18,7 +18,7 @@ from mixcraft.operators.features import (HOUSING_NUMERIC, HOUSING_RATIOS, Housin
 from mixcraft.operators.models import (assemble, complete_rows, moments, ols, ols_inference, r2_expr, regressor,
                                        vif_elimination as vif_elimination_op, vif_from_cov)
 from mixcraft.operators.split import kfold, random_split, stratified_split
-from mixcraft.plans.common import output_path, read_table
+from mixcraft.plans.common import output_path, read_table, scratch_path
 
 TARGET = "median_house_value"
 # Location classes of the tracts, in the order their indicator columns appear.
@@ -72,8 +72,8 @@ def prepare_housing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_transform_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the preparation, load it back and apply the loaded copy."""
-    path = output_path(spark, data_dir, "housing_preparation")
+    """Fit and save the preparation (in this call's own folder), load it back and apply the loaded copy."""
+    path = scratch_path(spark, data_dir, "housing_preparation")
     fit_preparation(spark, data_dir).save(spark, path)
     loaded = HousingPreparation.load(spark, path)
     return loaded.transform(tracts(spark, data_dir)).select(*PREPARED_COLUMNS)

@@ -134,24 +134,29 @@ def sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_sales(good, clean_products(raw_product_master(spark, data_dir)))
 
 
-def written_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def written_sales_table(spark: SparkSession, data_dir: str, publish: bool = False) -> DataFrame:
     """Write the cleaned products and then the sales table; return a scan of the written sales rows.
 
     The product table is written first so the key check and the join read it
     instead of recomputing it; later stages read the written sales table, so
     a lost executor recomputes from there rather than from the raw export.
+    With ``publish`` the tables replace the published outputs; otherwise they
+    go to this call's own intermediate folders.
     """
-    prod_path = output_path(spark, data_dir, "clean_products")
+    def place(name: str) -> str:
+        return output_path(spark, data_dir, name) if publish else scratch_path(spark, data_dir, name)
+
+    prod_path = place("clean_products")
     clean_products(raw_product_master(spark, data_dir)).write.mode("overwrite").parquet(prod_path)
     good, _ = clean_orders(raw_order_lines(spark, data_dir))
-    out = output_path(spark, data_dir, "sales")
+    out = place("sales")
     build_sales(good, spark.read.parquet(prod_path)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def build_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join cleaned lines to cleaned products (failing on a repeated product key) and write the sales table."""
-    return written_sales_table(spark, data_dir).drop(*ROW_ID)
+    return written_sales_table(spark, data_dir, publish=True).drop(*ROW_ID)
 
 
 # ---------------------------------------------------------------------------
@@ -278,14 +283,16 @@ class SalesFeatureTransform:
 ENCODED_KEYS = ["order_no", "invoice_no", "exported_at", "split", "unit_price"]
 
 
-def encoded_sales(spark: SparkSession, data_dir: str, save: bool = True) -> DataFrame:
+def encoded_sales(spark: SparkSession, data_dir: str, save: bool = True, publish: bool = False) -> DataFrame:
     """Fit the transform on train rows, save it, and apply the saved transform to every split row.
 
     The returned frame keeps the row identity and ``business_unit`` for downstream reports.
     """
     split = spark.read.parquet(_split_table(spark, data_dir))
     fitted = SalesFeatureTransform.fit(split.filter(F.col("split") == "train"))
-    path = output_path(spark, data_dir, "sales_feature_transform")
+    path = scratch_path(spark, data_dir, "sales_feature_transform")
+    if publish:
+        path = output_path(spark, data_dir, "sales_feature_transform")
     if save:
         fitted.save(spark, path)
         fitted = SalesFeatureTransform.load(spark, path)
@@ -301,12 +308,12 @@ def _split_table(spark: SparkSession, data_dir: str) -> str:
 
 def fit_sales_feature_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit caps, medians and target encodings on train rows; apply them to all rows; save the transform."""
-    return encoded_sales(spark, data_dir).select(*ENCODED_KEYS, *FEATURES)
+    return encoded_sales(spark, data_dir, publish=True).select(*ENCODED_KEYS, *FEATURES)
 
 
-def _encoded_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def _encoded_table(spark: SparkSession, data_dir: str, publish: bool = False) -> DataFrame:
     out = scratch_path(spark, data_dir, "sales_encoded")
-    encoded_sales(spark, data_dir).write.mode("overwrite").parquet(out)
+    encoded_sales(spark, data_dir, publish=publish).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -316,16 +323,17 @@ def fit_price_model(encoded: DataFrame) -> LinearFit:
 
 def train_sales_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of unit price on the encoded training rows; the model is saved for scoring."""
-    enc = _encoded_table(spark, data_dir)
+    enc = _encoded_table(spark, data_dir, publish=True)
     fit = fit_price_model(enc)
     fit.save(spark, output_path(spark, data_dir, "sales_price_model"))
     return spark.createDataFrame(fit.terms(), "term string, beta double")
 
 
-def scored_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LinearFit]:
+def scored_sales(spark: SparkSession, data_dir: str, publish: bool = False) -> tuple[DataFrame, LinearFit]:
     """All encoded rows with ``yhat`` from the saved model (fitting and saving it first)."""
-    enc = _encoded_table(spark, data_dir)
-    model_path = output_path(spark, data_dir, "sales_price_model")
+    enc = _encoded_table(spark, data_dir, publish=publish)
+    model_path = (output_path(spark, data_dir, "sales_price_model") if publish
+                  else scratch_path(spark, data_dir, "sales_price_model"))
     fit_price_model(enc).save(spark, model_path)
     model = LinearFit.load(spark, model_path)
     return enc.withColumn("yhat", model.predict_expr()), model
@@ -333,7 +341,7 @@ def scored_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LinearF
 
 def score_sales_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the saved transform and price model to the test split and write the predictions."""
-    scored, _ = scored_sales(spark, data_dir)
+    scored, _ = scored_sales(spark, data_dir, publish=True)
     out = output_path(spark, data_dir, "sales_test_scored")
     scored.filter(F.col("split") == "test").select("order_no", "invoice_no", "exported_at", *FEATURES, "yhat") \
         .write.mode("overwrite").parquet(out)
