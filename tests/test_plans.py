@@ -40,3 +40,24 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_jobs_run(spark, data_root, job):
     df = job(spark, os.path.join(data_root, "sf0.001"))
     assert df.count() >= 0 and len(df.columns) > 0
+
+
+def test_customer_history_has_no_row_level_customer_window(spark, data_root):
+    from mixcraft.plans.sales import clean_orders, raw_order_lines, with_history
+
+    good, _ = clean_orders(raw_order_lines(spark, os.path.join(data_root, "sf0.001")))
+    text = plan_text(with_history(good))
+    windows = [line for line in text.splitlines() if "windowspecdefinition(" in line]
+    assert windows, "expected windows over the per-customer dates"
+    assert not any("windowspecdefinition(customername" in line for line in windows)
+
+
+def test_stratified_split_ranks_inside_sub_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from mixcraft.operators.split import stratified_split
+
+    df = spark.range(1000).select(F.col("id"), (F.col("id") % 3).alias("s"))
+    text = plan_text(stratified_split(df, F.col("s"), ["id"], 0.2))
+    ranking = [line for line in text.splitlines() if "row_number()" in line and "windowspecdefinition(" in line]
+    assert ranking and all("__b" in line for line in ranking)
