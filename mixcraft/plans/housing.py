@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -308,14 +309,17 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
                     PREPARED_FEATURES).select("features", TARGET, "fold").cache()
     candidates = {"linear": {}, "tree": {"maxDepth": 8}, "forest": {"numTrees": 50, "maxDepth": 10},
                   "boosted": {"maxIter": 100, "maxDepth": 5}}
-    scores = []
-    for name, params in candidates.items():
-        r2s = []
-        for fold in range(3):
-            model = regressor(name, TARGET, **params).fit(data.filter(F.col("fold") != fold))
-            pred = model.transform(data.filter(F.col("fold") == fold))
-            r2s.append(pred.agg(r2_expr(TARGET, "prediction")).first()[0])
-        scores.append((name, float(np.mean(r2s))))
+
+    def fold_r2(task):
+        name, fold = task
+        model = regressor(name, TARGET, **candidates[name]).fit(data.filter(F.col("fold") != fold))
+        pred = model.transform(data.filter(F.col("fold") == fold))
+        return name, pred.agg(r2_expr(TARGET, "prediction")).first()[0]
+
+    # Independent fits are submitted from a few threads, as CrossValidator's parallelism does.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(fold_r2, [(name, fold) for name in candidates for fold in range(3)]))
+    scores = [(name, float(np.mean([r for n, r in results if n == name]))) for name in candidates]
     data.unpersist()
     ranked = sorted(scores, key=lambda kv: (-kv[1], kv[0]))
     return spark.createDataFrame([(m, s, i + 1) for i, (m, s) in enumerate(ranked)],

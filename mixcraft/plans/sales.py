@@ -384,13 +384,18 @@ def sales_grid_search(spark: SparkSession, data_dir: str, num_trees: int = 500,
 
     enc = _encoded_table(spark, data_dir).filter(F.col("split") == "train")
     data = assemble(kfold(enc, ROW_ID, 2, seed=42), FEATURES).select("features", "unit_price", "fold").cache()
-    rows = []
-    for fold in (0, 1):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fold_row(fold):
         est = regressor("boosted", "unit_price", maxIter=num_trees, maxDepth=max_depth, stepSize=0.1)
         model = est.fit(data.filter(F.col("fold") != fold))
         pred = model.transform(data.filter(F.col("fold") == fold))
         r2 = pred.agg(r2_expr("unit_price", "prediction")).first()[0]
-        rows.append((num_trees, max_depth, fold + 1, float(r2), False))
+        return (num_trees, max_depth, fold + 1, float(r2), False)
+
+    # The two folds fit independently, so they are submitted side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        rows = list(pool.map(fold_row, (0, 1)))
     data.unpersist()
     mean = sum(r[3] for r in rows) / len(rows)
     rows.append((num_trees, max_depth, 0, mean, True))
