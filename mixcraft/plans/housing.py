@@ -335,15 +335,23 @@ def tune_housing_forest(spark: SparkSession, data_dir: str, trials: int = 5, see
     data = assemble(prep, PREPARED_FEATURES).select("features", TARGET, "split").cache()
     train, hold = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
     rng = random.Random(seed)
-    rows, best = [], None
-    for trial in range(1, trials + 1):
-        depth, feats, trees = rng.randint(5, 30), rng.randint(1, 8), rng.randint(1, 25)
+    draws = [(trial, rng.randint(5, 30), rng.randint(1, 8), rng.randint(1, 25)) for trial in range(1, trials + 1)]
+
+    def run_trial(draw):
+        trial, depth, feats, trees = draw
         model = regressor("forest", TARGET, maxDepth=depth, featureSubsetStrategy=str(feats), numTrees=trees,
                           seed=seed + trial).fit(train)
         r2 = float(model.transform(hold).agg(r2_expr(TARGET, "prediction")).first()[0])
-        rows.append([trial, depth, feats, trees, r2])
-        if best is None or r2 > best[1]:
-            best = (trial, r2, model)
+        return [trial, depth, feats, trees, r2], model
+
+    # Trials are independent fits on the same rows, so they are submitted side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        fitted = list(pool.map(run_trial, draws))
+    rows = [r for r, _ in fitted]
+    best = None
+    for r, model in fitted:
+        if best is None or r[4] > best[1]:
+            best = (r[0], r[4], model)
     data.unpersist()
     best[2].write().overwrite().save(output_path(spark, data_dir, "housing_forest_best"))
     return spark.createDataFrame([tuple(r) + (r[0] == best[0],) for r in rows],
