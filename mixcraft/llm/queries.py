@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixcraft.llm import exact_copies as copies
-from mixcraft.llm import mixing
+from mixcraft.llm import bpe, mixing, token_files
 from mixcraft.plans.common import read_table
+from mixcraft.sources.scratch import shared_folder
 
 
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +19,20 @@ def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document gives to a mix that weighs its sources 1, 2, 3 in turn."""
     return mixing.mix_plan(read_table(spark, data_dir, "documents"))
+
+
+def encode_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document by the word vocabulary and decode it again; digests of both results."""
+    docs = read_table(spark, data_dir, "documents")
+    return (bpe.decoded(bpe.encoded(docs))
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                    F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def write_and_read_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token-id files with id 2 after each, read them back and check-sum each document."""
+    folder = shared_folder(spark, "token-files")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, end_id=2)
+    return (token_files.read_token_files(spark, folder)
+            .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
