@@ -26,7 +26,7 @@ from mixcraft.llm.arrow import PieceCodes, joined, slices
 
 NEVER = np.iinfo(np.int64).max
 #: What Unicode counts as white space; Python's split() also cuts at the four separators below.
-SPACES = re.compile("[\t\n\v\f\r \x85\xa0  -     　]+")
+SPACES = re.compile("[\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixcraft.llm import exact_copies as copies
-from mixcraft.llm import bpe, mixing, token_files
+from mixcraft.llm import near_copies as near
+from mixcraft.llm import bpe, mixing, neighbours, repeats, token_files
 from mixcraft.plans.common import read_table
 from mixcraft.sources.scratch import shared_folder
 
@@ -36,3 +37,20 @@ def write_and_read_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, end_id=2)
     return (token_files.read_token_files(spark, folder)
             .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 50 words or more that an earlier document holds too."""
+    return (repeats.without_repeats(read_table(spark, data_dir, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents share at least 80% of their word pairs, directly or through others."""
+    return near.near_copies(read_table(spark, data_dir, "documents"), shingle=2)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"))

@@ -39,8 +39,10 @@ from mixcraft.llm.arrow import PieceCodes, slices
 MAGIC, BLOCK, PLANES = b"IDPLANES", 1 << 16, 4
 #: Ids read from a file before they are handed to Spark.
 READ_IDS = 1 << 20
-#: Leading white space and a word. No byte-level split rule looks past such a border.
-PIECE = re.compile("[{0}]*[^{0}]+|[{0}]+".format("\t\n\v\f\r \x85\xa0  -     　"))
+SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Leading white space with a run of Latin letters, or with all up to the next white space. Byte-level split
+#: rules always cut before white space that follows a word, and between a letter and an ASCII non-letter.
+PIECE = re.compile(f"[{SPACE}]*(?:[A-Za-zÀ-ÖØ-öø-ɏ]++(?![^\\x00-\\x7f])|[^{SPACE}]+)|[{SPACE}]+")
 
 
 def write_blocks(out, documents: Iterator[tuple[int, np.ndarray]]) -> tuple[int, int]:
@@ -111,6 +113,7 @@ def _codes(definition: str) -> PieceCodes:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
