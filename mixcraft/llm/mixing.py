@@ -64,7 +64,24 @@ def mix_plan(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
     is a source of its own; null and empty texts have size 0; sources absent
     from ``weights`` take no part. Rows that repeat a key get the same draw.
     """
-    sized = docs.select(F.col(key).alias("_key"), F.col(source).alias("source"), word_count(text).alias("size"))
+    return (_planned(docs.select(F.col(key).alias("_key"), F.col(source).alias("source"), word_count(text).alias("size")),
+                     weights, cap, seed)
+            .select(F.col("_key").alias(key), "size", "source_size", "target", "rate", "copies",
+                    (F.col("size") * F.col("copies")).alias("taken")))
+
+
+def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
+                    weights: DataFrame | None = None, cap: float = 3.0, seed: int = 17) -> DataFrame:
+    """The mix itself: each document as often as ``mix_plan`` says, with the columns of ``docs``."""
+    sized = docs.select(F.col(key).alias("_key"), F.col(source).alias("source"), word_count(text).alias("size"),
+                        F.struct(*docs.columns).alias("_row"))
+    return (_planned(sized, weights, cap, seed).filter("copies > 0")
+            .select("_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
+            .select("_row.*"))
+
+
+def _planned(sized: DataFrame, weights: DataFrame | None, cap: float, seed: int) -> DataFrame:
+    """Add rates and copies to rows with ``_key``, ``source`` and ``size``."""
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     if weights is None:
         weighted = cycled_weights(totals)
@@ -75,29 +92,15 @@ def mix_plan(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
     draw = F.pmod(F.xxhash64(F.col("_key"), F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     whole = F.floor("rate")
     copies = (whole + F.when(draw < F.col("rate") - whole, 1).otherwise(0)).cast("long")
-    return (_with_rates(sized, rates).withColumn("copies", F.coalesce(copies, F.lit(0)))
-            .select(F.col("_key").alias(key), "size", "source_size", "target", "rate", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken")))
+    return _with_rates(sized, rates).withColumn("copies", F.coalesce(copies, F.lit(0)))
 
 
 def _with_rates(sized: DataFrame, rates: DataFrame) -> DataFrame:
     """Attach each row's source rates without gathering a large source in one task."""
-    right = rates.withColumnRenamed("source", "_s")
+    right = rates.drop("weight").withColumnRenamed("source", "_s")
     same = F.col("source").eqNullSafe(F.col("_s"))
     if rates.count() <= BROADCAST_SOURCES:
         return sized.join(F.broadcast(right), same, "left")
     salt: Column = F.pmod(F.xxhash64("_key"), F.lit(SALTS))
     spread = right.withColumn("_salt_r", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long"))
     return sized.withColumn("_salt", salt).join(spread, same & (F.col("_salt") == F.col("_salt_r")), "left")
-
-
-def mixed_documents(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The mix itself: each document as often as ``mix_plan`` says, with the columns of ``docs``.
-
-    Keys must be unique, as each row is looked up by its key.
-    """
-    copies = (mix_plan(docs, key, **options).filter("copies > 0")
-              .select(F.col(key).alias("_mix_key"), F.col("copies").alias("_mix_copies")))
-    return (docs.join(copies, F.col(key) == F.col("_mix_key"))
-            .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies").cast("int"))))
-            .select(*[docs[c] for c in docs.columns]))

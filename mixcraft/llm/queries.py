@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixcraft.llm import exact_copies as copies
 from mixcraft.llm import near_copies as near
-from mixcraft.llm import bpe, mixing, neighbours, repeats, token_files
+from mixcraft.llm import bpe, language, mixing, neighbours, quality, repeats, token_files
 from mixcraft.plans.common import read_table
 from mixcraft.sources.scratch import shared_folder
 
+#: Quality score from which a document is kept.
+KEEP_FROM = 0.3
+
 
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents have equal texts, and which one of each group stays."""
@@ -54,3 +57,23 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, among all others."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def fold(key: str, parts: int) -> Column:
+    """Fold of a document, from the CRC-32 of its key written as text."""
+    return F.crc32(F.col(key).cast("string")) % parts
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scored = quality.quality_scores(docs, labels.filter(fold("doc_id", 5) != 0))
+    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language.languages(docs, language.learn(docs.filter(fold("doc_id", 4) != 2)))
+    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
