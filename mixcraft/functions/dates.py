@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,13 +11,14 @@ LEDGER_DATE_FORMAT = "dd/MM/yyyy"
 
 
 def parse_date_strict(c: Column, fmt: str = LEDGER_DATE_FORMAT) -> Column:
-    """Parse text as a date with ``fmt``; anything else (other layouts, impossible dates) is null."""
-    return F.try_to_date(c, fmt)
+    """Parse text as a date with ``fmt``; anything else (other layouts, signs, impossible dates) is null."""
+    digits = "".join("[0-9]" if x.isalpha() else re.escape(x) for x in fmt)
+    return F.when(c.rlike(f"^{digits}$"), F.try_to_date(c, fmt))
 
 
 def parse_date_lenient(c: Column, formats: tuple[str, ...] = (LEDGER_DATE_FORMAT, "yyyy-MM-dd")) -> Column:
     """First format that parses wins; null when none does."""
-    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
+    return F.coalesce(*[parse_date_strict(c, f) for f in formats])
 
 
 def week_start_sunday(d: Column) -> Column:

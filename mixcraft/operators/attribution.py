@@ -38,6 +38,8 @@ class Coefficients:
 
     def beta(self, term: str) -> Column:
         """Per-row slope: fixed beta plus the row's group slope (0 if none)."""
+        if term not in self.fixed:
+            return F.lit(0.0)
         return F.lit(float(self.fixed.get(term, 0.0))) + F.coalesce(F.col(f"__g_{term}"), F.lit(0.0))
 
 
@@ -55,6 +57,9 @@ def resolve_coefficients(coefs: DataFrame, columns: Sequence[str], group_col: st
                                                       (F.col("term") == GLOBAL_INTERCEPT))).collect()
     fixed = {r.term: float(r.beta) for r in fixed_rows}
     intercept = fixed.pop(GLOBAL_INTERCEPT, 0.0)
+    # a term may have group slopes only; its fixed part is then 0
+    for row in dedup.filter(F.col("grp").isNotNull() & F.col("term").isin(sorted(names))).select("term").distinct().collect():
+        fixed.setdefault(row.term, 0.0)
     terms = sorted(fixed)
     pivot_values = [GROUP_INTERCEPT] + terms
     g = (dedup.filter(F.col("grp").isNotNull() & F.col("term").isin(pivot_values))

@@ -61,10 +61,11 @@ def classification_report(df: DataFrame, label: str, prob: str, threshold: float
     """Confusion counts, accuracy, precision, recall, F1, log loss and ROC AUC in one row."""
     y, p = col(label), col(prob)
     pred = (p > threshold).cast("int")
+    sure = F.when(y == 1, p).when(y == 0, 1 - p)  # probability given to what came true
     agg = df.agg(
         F.count_if((pred == 1) & (y == 1)).alias("tp"), F.count_if((pred == 1) & (y == 0)).alias("fp"),
         F.count_if((pred == 0) & (y == 0)).alias("tn"), F.count_if((pred == 0) & (y == 1)).alias("fn"),
-        F.avg(-(y * F.ln(p) + (1 - y) * F.ln(1 - p))).alias("log_loss"))
+        F.avg(F.when(sure > 0, -F.ln(sure)).when(sure <= 0, F.lit(float("inf")))).alias("log_loss"))
     auc = auc_from_scores(df, label, prob)
     prec = F.try_divide(F.col("tp"), F.col("tp") + F.col("fp"))
     rec = F.try_divide(F.col("tp"), F.col("tp") + F.col("fn"))
@@ -116,7 +117,8 @@ def share_index(df: DataFrame, level: str, cell: str, level_name: str | None = N
 
 
 def class_histograms(df: DataFrame, label: str, value: str, bins: int = 20) -> DataFrame:
-    """Histogram of ``value`` per class on one shared equal-width grid."""
+    """Histogram of ``value`` per class on one shared equal-width grid; rows without a value are in no bin."""
+    df = df.filter(col(value).isNotNull())
     st = df.agg(F.min(col(value)).alias("__lo"), F.max(col(value)).alias("__hi"))
     w = (F.col("__hi") - F.col("__lo")) / F.lit(float(bins))
     b = F.when(w == 0, F.lit(1)).otherwise(F.least(F.floor((col(value) - F.col("__lo")) / w), F.lit(bins - 1)) + 1)

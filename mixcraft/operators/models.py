@@ -325,13 +325,14 @@ def bayesian_linear(df: DataFrame, features: Sequence[str], target: str,
 
 
 def mixed_effects(df: DataFrame, group: str, features: Sequence[str], target: str,
-                  max_iter: int = 200, tol: float = 1e-8) -> dict:
+                  max_iter: int = 20_000, tol: float = 1e-7) -> dict:
     """Linear mixed model y = X b + X u_g + e, u_g ~ N(0, D), e ~ N(0, s2), no intercept.
 
     Sufficient statistics X'X, X'y and y'y per group come from one grouped
     aggregate; EM (Laird and Ware 1982) then iterates on those small matrices
     only, with every group's E-step solved at once as stacked arrays (no
-    loop over groups). Returns fixed effects, per-group random effects and the
+    loop over groups) until no estimate moves by more than ``tol``; a fit that
+    hasn't settled after ``max_iter`` rounds is an error. Returns fixed effects, per-group random effects and the
     averaged group coefficients.
     """
     features = list(features)
@@ -347,21 +348,40 @@ def mixed_effects(df: DataFrame, group: str, features: Sequence[str], target: st
     b = sxx_inv @ sxy
     s2 = max(yy.sum() - 2 * b @ sxy + b @ sxx @ b, 1e-12) / max(n_tot - p, 1)
     d = np.eye(p) * s2
-    u = np.zeros((len(groups), p))
-    for _ in range(max_iter):
+
+    def em_step(b: np.ndarray, d: np.ndarray, s2: float):
+        """One round of expectation and maximisation; also the groups' random slopes."""
         c = np.linalg.pinv(xx / s2 + np.linalg.pinv(d, hermitian=True)[None, :, :], hermitian=True)
-        r = xy - xx @ b
-        u = np.einsum("gij,gj->gi", c, r) / s2
+        u = np.einsum("gij,gj->gi", c, xy - xx @ b) / s2
         new_d = (np.einsum("gi,gj->ij", u, u) + c.sum(axis=0)) / len(groups)
         bu = b[None, :] + u
         rss = (yy - 2 * np.einsum("gi,gi->g", bu, xy) + np.einsum("gi,gij,gj->g", bu, xx, bu)).sum()
-        trace = np.einsum("gij,gji->g", xx, c).sum()
-        new_s2 = max((rss + trace) / n_tot, 1e-12)
-        new_b = sxx_inv @ (sxy - np.einsum("gij,gj->i", xx, u))
-        change = np.max(np.abs(new_b - b)) + abs(new_s2 - s2)
-        b, d, s2 = new_b, new_d, new_s2
-        if change < tol:
+        new_s2 = max((rss + np.einsum("gij,gji->g", xx, c).sum()) / n_tot, 1e-12)
+        return sxx_inv @ (sxy - np.einsum("gij,gj->i", xx, u)), new_d, new_s2, u
+
+    def packed(b, d, s2):
+        return np.concatenate([b, d.ravel(), [s2]])
+
+    u = np.zeros((len(groups), p))
+    for _ in range(max_iter if groups else 0):
+        # squared extrapolation (Varadhan and Roland 2008): two plain rounds show where they are heading
+        start = packed(b, d, s2)
+        *one, _ = em_step(b, d, s2)
+        *two, u = em_step(*one)
+        r = packed(*one) - start
+        v = packed(*two) - packed(*one) - r
+        change = float(np.max(np.abs(r)))
+        b, d, s2 = two
+        if change < tol * max(1.0, float(np.max(np.abs(b)))):
             break
+        step = min(-1.0, -np.linalg.norm(r) / max(np.linalg.norm(v), 1e-300))
+        far = start - 2 * step * r + step ** 2 * v
+        far_d = far[p:-1].reshape(p, p)
+        if far[-1] > 0 and np.linalg.eigvalsh((far_d + far_d.T) / 2)[0] > 0:
+            b, d, s2, u = em_step(far[:p], (far_d + far_d.T) / 2, far[-1])
+    else:
+        if groups:
+            raise RuntimeError(f"the mixed model hasn't converged after {max_iter} rounds (last change {change:.2g})")
     per_group = {g: b + u[k] for k, g in enumerate(groups)}
     avg = (b + u).mean(axis=0) if groups else b
     return {"features": features, "fixed": b, "random": {g: u[k] for k, g in enumerate(groups)},

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from mixcraft.functions.columns import col
 
-_SCHEMA = "i int, j int, n double, sx double, sxx double, sxy double"
+_SCHEMA = "i int, j int, n double, sx double, sxx double, sxy double, lo double, hi double"
 
 
 @dataclass
@@ -56,7 +56,7 @@ class CrossMoments:
         n, cxy, cxx = self._centred()
         with np.errstate(divide="ignore", invalid="ignore"):
             r = cxy / np.sqrt(cxx * cxx.T)
-        bad = self.constant[:, None] | self.constant[None, :] | ~(cxx > 0) | ~(cxx.T > 0) | ~(n >= 2)
+        bad = self.constant | self.constant.T | ~(cxx > 0) | ~(cxx.T > 0) | ~(n >= 2)
         return np.where(bad, np.nan, np.clip(r, -1.0, 1.0))
 
     def mean_cov_complete(self) -> tuple[int, np.ndarray, np.ndarray]:
@@ -73,11 +73,8 @@ def cross_moments(df: DataFrame, cols: Sequence[str]) -> CrossMoments:
     p = len(cols)
     data = df.select(*[col(c).cast("double").alias(f"c{k}") for k, c in enumerate(cols)])
     clean = [F.when(~F.isnan(F.col(f"c{k}")), F.col(f"c{k}")) for k in range(p)]
-    first = data.agg(*[F.avg(e).alias(f"m{k}") for k, e in enumerate(clean)],
-                     *[F.min(e).alias(f"lo{k}") for k, e in enumerate(clean)],
-                     *[F.max(e).alias(f"hi{k}") for k, e in enumerate(clean)]).first()
+    first = data.agg(*[F.avg(e).alias(f"m{k}") for k, e in enumerate(clean)]).first()
     shift = np.array([first[f"m{k}"] if first[f"m{k}"] is not None else 0.0 for k in range(p)])
-    constant = np.array([first[f"lo{k}"] is None or first[f"lo{k}"] == first[f"hi{k}"] for k in range(p)])
     names = [f"c{k}" for k in range(p)]
 
     def partials(batches):
@@ -85,6 +82,7 @@ def cross_moments(df: DataFrame, cols: Sequence[str]) -> CrossMoments:
         sx = np.zeros((p, p))
         sxx = np.zeros((p, p))
         sxy = np.zeros((p, p))
+        lo, hi = np.full((p, p), np.inf), np.full((p, p), -np.inf)
         for pdf in batches:
             x = pdf[names].to_numpy(dtype=float, na_value=np.nan) - shift
             mask = ~np.isnan(x)
@@ -94,14 +92,18 @@ def cross_moments(df: DataFrame, cols: Sequence[str]) -> CrossMoments:
             sx += z.T @ m
             sxx += (z * z).T @ m
             sxy += z.T @ z
+            for j in range(p if len(x) else 0):  # range of each column where column j has a value too
+                both = mask & mask[:, j:j + 1]
+                lo[:, j] = np.minimum(lo[:, j], np.where(both, x, np.inf).min(0))
+                hi[:, j] = np.maximum(hi[:, j], np.where(both, x, -np.inf).max(0))
         ii, jj = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
         yield pd.DataFrame({"i": ii.ravel().astype("int32"), "j": jj.ravel().astype("int32"), "n": n.ravel(),
-                            "sx": sx.ravel(), "sxx": sxx.ravel(), "sxy": sxy.ravel()})
+                            "sx": sx.ravel(), "sxx": sxx.ravel(), "sxy": sxy.ravel(), "lo": lo.ravel(), "hi": hi.ravel()})
 
     rows = (data.mapInPandas(partials, _SCHEMA).groupBy("i", "j")
-            .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sxx", "sxy")]).collect())
-    out = {k: np.zeros((p, p)) for k in ("n", "sx", "sxx", "sxy")}
+            .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sxx", "sxy")], F.min("lo").alias("lo"), F.max("hi").alias("hi")).collect())
+    out = {k: np.zeros((p, p)) for k in ("n", "sx", "sxx", "sxy", "lo", "hi")}
     for r in rows:
         for k in out:
             out[k][r.i, r.j] = r[k]
-    return CrossMoments(cols, shift, out["n"], out["sx"], out["sxx"], out["sxy"], constant)
+    return CrossMoments(cols, shift, out["n"], out["sx"], out["sxx"], out["sxy"], out["lo"] >= out["hi"])

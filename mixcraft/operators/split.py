@@ -17,12 +17,13 @@ from mixcraft.functions.columns import col
 from mixcraft.functions.hashing import seeded_unit
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+def sample_rows(df: DataFrame, row_id: Sequence[str], fraction: float, seed: int) -> DataFrame:
     """Bernoulli sample: each row (repeats included) is kept independently with probability ``fraction``.
 
-    Spark's sampler draws per partition from ``seed``, so the same input and seed give the same rows.
+    ``row_id`` names columns that identify a row, such as its file and place, and are dropped. The draw
+    depends on them and the seed only, not on how the input is split into tasks.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return df.filter(seeded_unit(seed, *[col(c) for c in row_id]) < F.lit(float(fraction))).drop(*row_id)
 
 
 def random_split(df: DataFrame, key: Sequence[str], test_size: float = 0.2, seed: int = 42,

@@ -129,52 +129,34 @@ def adstock_decay(half_life: float) -> float:
     return 0.5 ** (1.0 / half_life)
 
 
-def adstock_expr(x: Column, window, half_life: float) -> Column:
-    """y_t = x_t + d * y_(t-1) from 0, as a fold over a bounded trailing window.
-
-    Weights d^K beyond K = ceil(53 h) rows are below 2^-53 relative to the
-    newest term, so the truncation is exact in double precision. Nulls count 0.
-    """
-    d = adstock_decay(half_life)
-    k = int(math.ceil(53 * half_life))
-    vals = F.collect_list(F.coalesce(x, F.lit(0.0))).over(window.rowsBetween(-k, Window.currentRow))
-    return F.aggregate(vals, F.lit(0.0), lambda acc, v: acc * F.lit(d) + v)
-
-
-def adstock_running_expr(x: Column, window, half_life: float) -> Column:
-    """y_t = d^t * sum_{s <= t} x_s d^(-s), with t the row position in the series.
-
-    One running sum per series (incremental, no per-row arrays). Exact while
-    d^(-t) stays within double range, i.e. for series shorter than about
-    900 h rows; ``adstock`` checks that before choosing this form.
-    """
-    d = adstock_decay(half_life)
-    t = F.row_number().over(window).cast("double")
-    running = F.sum(F.coalesce(x, F.lit(0.0)) * F.pow(F.lit(d), -t)).over(
-        window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return F.pow(F.lit(d), t) * running
-
-
-def longest_series(df: DataFrame, group: Sequence[str]) -> int:
-    """Row count of the longest group (one small aggregate)."""
-    row = df.groupBy(*[col(g) for g in group]).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
-
-
 def adstock(df: DataFrame, group: Sequence[str], order: Sequence[str], cols: Sequence[str],
-            half_lives: Sequence[float], method: str = "auto") -> DataFrame:
-    """``{c}_{h}_adstock`` for every column and half-life, per group in time order.
+            half_lives: Sequence[float]) -> DataFrame:
+    """``{c}_{h}_adstock``: y_t = x_t + d * y_(t-1) from 0, per group in time order; nulls count 0.
 
-    ``method`` is 'running' (running sums, linear work), 'fold' (bounded
-    trailing fold, any series length) or 'auto', which takes the running form
-    when the longest series is short enough for it to be exact.
+    Within a stretch of rows, y is a running sum of x_s * d^(-s) scaled by d^t.
+    Stretches are so short that d^(-s) stays in double range, and what earlier
+    ones carry over is added from their last values. After three stretches the
+    weight is below the smallest double, so the recursion is met at any length.
     """
-    w = _window(group, order)
-    if method == "auto":
-        method = "running" if longest_series(df, group) <= 900 * min(half_lives) else "fold"
-    make = adstock_running_expr if method == "running" else adstock_expr
-    return df.withColumns({f"{c}_{_fmt(h)}_adstock": make(col(c), w, h)
-                           for c in cols for h in half_lives})
+    size = max(1, int(500 * min(half_lives)))
+    out = (df.withColumn("__t", F.row_number().over(_window(group, order)) - 1)
+           .withColumn("__part", F.floor(F.col("__t") / size)).withColumn("__at", F.col("__t") % size))
+    keys = [col(g) for g in group]
+    inside = Window.partitionBy(*keys, "__part").orderBy("__at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    names = {f"{c}_{_fmt(h)}_adstock": (c, adstock_decay(h)) for c in cols for h in half_lives}
+    at = F.col("__at").cast("double")
+    out = out.withColumns({f"__{name}": F.pow(F.lit(d), at) * F.sum(
+        F.coalesce(col(c), F.lit(0.0)) * F.pow(F.lit(d), -at)).over(inside) for name, (c, d) in names.items()})
+
+    def end_of(name: str, back: int) -> Column:
+        """Value that a stretch ``back`` before this one ended with, 0 if there is none."""
+        frame = Window.partitionBy(*keys).orderBy("__part").rangeBetween(-back, -back)
+        return F.coalesce(F.max(F.when(F.col("__at") == size - 1, F.col(f"__{name}"))).over(frame), F.lit(0.0))
+
+    out = out.withColumns({name: F.col(f"__{name}") + F.pow(F.lit(d), at + 1) * (
+        end_of(name, 1) + F.lit(d ** size) * (end_of(name, 2) + F.lit(d ** size) * end_of(name, 3)))
+        for name, (_, d) in names.items()})
+    return out.drop("__t", "__part", "__at", *[f"__{name}" for name in names])
 
 
 def _fmt(v: float) -> str:

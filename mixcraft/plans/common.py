@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixcraft.operators.clean import collapse_rows
+from mixcraft.sources.scratch import shared_root
 
 OUTPUT_CONF = "mixcraft.output.dir"
 
@@ -32,17 +33,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None
     return df
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it has fewer partitions than cores.
-
-    Large inputs already arrive in many splits and are returned unchanged (no
-    shuffle); a small file with one or two row groups would otherwise run its
-    row-level work on one or two cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def output_root(spark: SparkSession, data_dir: str) -> str:
     """Folder for job outputs: the ``mixcraft.output.dir`` setting, else the session's warehouse.
 
@@ -57,23 +47,15 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{output_root(spark, data_dir)}/{name}"
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), if one is configured."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-
-
 def scratch_path(spark: SparkSession, data_dir: str, name: str, unique: bool = True) -> str:
     """Location of an intermediate table written only to cut lineage.
 
-    It lives in the shared checkpoint folder when the session names one, else
-    beside the job outputs; either way it is on storage every executor reaches.
+    It lives in the shared folder of ``spark.checkpoint.dir``, which every executor reaches.
     Each call gets its own folder (unless ``unique`` is off), so jobs running
     side by side on the same input never read each other's intermediates.
     """
     leaf = f"{name}/{uuid.uuid4().hex}" if unique else name
-    root = checkpoint_root(spark)
-    if not root:
-        return output_path(spark, data_dir, f"_intermediate/{leaf}")
+    root = shared_root(spark)
     tag = os.path.basename(data_dir.rstrip("/")) or "data"
     return f"{root.rstrip('/')}/mixcraft/{tag}/{leaf}"
 

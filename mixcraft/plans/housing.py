@@ -157,7 +157,7 @@ def auto_bin(spark: SparkSession, data_dir: str, column: str = "median_income",
     st = t.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
     freq = quantile_edges(t, column, n_bins)
     data = assemble(t.filter(F.col(column).isNotNull()), [column])
-    depth = max(1, int(np.ceil(np.log2(n_bins))))
+    depth = max(1, int(np.log2(n_bins)))  # 2^depth leaves at most
     tree = DecisionTreeRegressor(featuresCol="features", labelCol=TARGET, maxDepth=depth, seed=42).fit(data)
     thresholds = sorted(set(_tree_thresholds(tree.toDebugString)))
     sup = [float(st["lo"])] + thresholds + [float(st["hi"])]

@@ -34,7 +34,7 @@ from mixcraft.operators.features import (apply_target_encoding, fit_target_encod
 from mixcraft.operators.models import LinearFit, ols
 from mixcraft.operators.split import kfold, sample_rows, stratified_split
 from mixcraft.operators.timeseries import customer_history
-from mixcraft.plans.common import output_path, read_table, scratch_path, spread_small
+from mixcraft.plans.common import output_path, read_table, scratch_path
 from mixcraft.sources import schemas
 from mixcraft.sources.fingerprint import table_fingerprint as fingerprint_of
 
@@ -54,12 +54,12 @@ HISTORY_ORDER = ["order_no", "invoice_no", "sku", "exported_at", "quantity"]
 
 def raw_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger export read with its declared schema, plus the stable row identity."""
-    return spread_small(read_table(spark, data_dir, "order_lines", schemas.ORDER_LINES, row_id=True))
+    return read_table(spark, data_dir, "order_lines", schemas.ORDER_LINES, row_id=True)
 
 
 def raw_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue read with its declared all-text schema, plus the file-order identity."""
-    return spread_small(read_table(spark, data_dir, "product_master", schemas.PRODUCT_MASTER, row_id=True))
+    return read_table(spark, data_dir, "product_master", schemas.PRODUCT_MASTER, row_id=True)
 
 
 # ---------------------------------------------------------------------------
@@ -140,16 +140,13 @@ def written_sales_table(spark: SparkSession, data_dir: str, publish: bool = Fals
     The product table is written first so the key check and the join read it
     instead of recomputing it; later stages read the written sales table, so
     a lost executor recomputes from there rather than from the raw export.
-    With ``publish`` the tables replace the published outputs; otherwise they
-    go to this call's own intermediate folders.
+    With ``publish`` the sales table replaces the published one; all else goes
+    to folders of this call's own, so jobs can run side by side.
     """
-    def place(name: str) -> str:
-        return output_path(spark, data_dir, name) if publish else scratch_path(spark, data_dir, name)
-
-    prod_path = place("clean_products")
+    prod_path = scratch_path(spark, data_dir, "clean_products")
     clean_products(raw_product_master(spark, data_dir)).write.mode("overwrite").parquet(prod_path)
     good, _ = clean_orders(raw_order_lines(spark, data_dir))
-    out = place("sales")
+    out = output_path(spark, data_dir, "sales") if publish else scratch_path(spark, data_dir, "sales")
     build_sales(good, spark.read.parquet(prod_path)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -323,7 +320,7 @@ def fit_price_model(encoded: DataFrame) -> LinearFit:
 
 def train_sales_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of unit price on the encoded training rows; the model is saved for scoring."""
-    enc = _encoded_table(spark, data_dir, publish=True)
+    enc = _encoded_table(spark, data_dir)
     fit = fit_price_model(enc)
     fit.save(spark, output_path(spark, data_dir, "sales_price_model"))
     return spark.createDataFrame(fit.terms(), "term string, beta double")
@@ -341,7 +338,7 @@ def scored_sales(spark: SparkSession, data_dir: str, publish: bool = False) -> t
 
 def score_sales_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the saved transform and price model to the test split and write the predictions."""
-    scored, _ = scored_sales(spark, data_dir, publish=True)
+    scored, _ = scored_sales(spark, data_dir)
     out = output_path(spark, data_dir, "sales_test_scored")
     scored.filter(F.col("split") == "test").select("order_no", "invoice_no", "exported_at", *FEATURES, "yhat") \
         .write.mode("overwrite").parquet(out)
@@ -383,7 +380,8 @@ def sales_grid_search(spark: SparkSession, data_dir: str, num_trees: int = 500,
     from mixcraft.operators.models import assemble, r2_expr, regressor
 
     enc = _encoded_table(spark, data_dir).filter(F.col("split") == "train")
-    data = assemble(kfold(enc, ROW_ID, 2, seed=42), FEATURES).select("features", "unit_price", "fold").cache()
+    # a seed of its own: the split has drawn on the same keys already
+    data = assemble(kfold(enc, ROW_ID, 2, seed=7), FEATURES).select("features", "unit_price", "fold").cache()
     from concurrent.futures import ThreadPoolExecutor
 
     def fold_row(fold):
@@ -499,7 +497,9 @@ def order_lines_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_lines_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Seeded Bernoulli sample of order lines, repeatable for the same seed."""
-    return sample_rows(read_table(spark, data_dir, "order_lines", schemas.ORDER_LINES), fraction, seed)
+    lines = read_table(spark, data_dir, "order_lines", schemas.ORDER_LINES).withColumns(
+        {"_name": F.col("_metadata.file_name"), "_place": F.col("_metadata.row_index")})
+    return sample_rows(lines, ["_name", "_place"], fraction, seed)
 
 
 # ---------------------------------------------------------------------------
@@ -547,3 +547,39 @@ def order_lines_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_path(spark, data_dir, "order_lines_csv")
     write_csv(read_table(spark, data_dir, "order_lines", schemas.ORDER_LINES), path)
     return read_csv(spark, path, schema=schemas.ORDER_LINES)
+
+
+# ---------------------------------------------------------------------------
+# Ledger and customer reports
+
+
+def current_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger with each line once, in its latest exported version.
+
+    A re-sent line differs only in quantity, line totals and export time, so the
+    other columns identify it. Each task keeps one version per line before the
+    shuffle, so a line that was sent many times costs no more than any other.
+    """
+    line = [c for c in ORDER_COLUMNS if c not in ("quantity", "selling_cost", "selling_price", "exported_at")]
+    good, _ = clean_orders(raw_order_lines(spark, data_dir))
+    latest = F.max(F.struct("exported_at", "quantity", "selling_price", "selling_cost")).alias("_latest")
+    return good.groupBy(*line).agg(latest).select(*line, "_latest.*").select(*ORDER_COLUMNS)
+
+
+def customer_repeat_rate(spark: SparkSession, data_dir: str, windows: tuple[int, ...] = (30, 90, 365)) -> DataFrame:
+    """Share of customers with another purchase day within 30, 90 and 365 days of their first.
+
+    Credit lines are no purchases, and further lines of the first day no repeat.
+    """
+    days = (sales_table(spark, data_dir).filter("customername is not null and quantity > 0")
+            .select("customername", "ledger_date").distinct())
+    # the second purchase day decides every window
+    first = days.groupBy("customername").agg(F.min("ledger_date").alias("first"))
+    second = (days.join(first, "customername").groupBy("customername")
+              .agg(F.min(F.when(F.col("ledger_date") > F.col("first"), F.datediff("ledger_date", "first"))).alias("gap")))
+    counts = second.agg(F.count("*").alias("customers"),
+                        *[F.count_if(F.col("gap") <= w).alias(f"n{w}") for w in windows])
+    rows = F.explode(F.array(*[F.struct(F.lit(w).alias("window_days"), F.col("customers"),
+                                        F.col(f"n{w}").alias("repeat_customers")) for w in windows]))
+    return (counts.select(rows.alias("r")).select("r.*")
+            .withColumn("repeat_rate", F.try_divide("repeat_customers", "customers")))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import string
 import warnings
 from collections.abc import Mapping, Sequence
@@ -12,7 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-log = logging.getLogger(__name__)
 
 
 # Timestamp text layout with microseconds, so CSV round trips keep full precision.
@@ -174,7 +172,6 @@ def union_scan(spark: SparkSession, folder: str, fmt: str = "parquet", glob: str
             if strict:
                 raise ValueError(msg)
             warnings.warn(msg, stacklevel=2)
-            log.warning(msg)
             continue
         groups.setdefault(tuple(cols), []).append(path)
 

@@ -3,19 +3,22 @@
 New export files are read as a stream in arrival order. Each micro-batch is
 cleaned and validated exactly like the batch cleaning job; valid rows are
 appended to the cleaned orders table and invalid rows to a quarantine with
-their reason. Exact copies are loaded once: the stream drops duplicates of
-the cleaned row, with a watermark on ``exported_at`` (a copy shares its
-export time) so the de-duplication state stays bounded. Late *ledger* dates
-are irrelevant to the watermark and always load.
+their reason. A batch is compared with what the table already holds for the
+export days that it touches, so an exact copy is loaded once however late it
+arrives, and no line is ever too late to be loaded. The quarantine keeps every
+invalid row.
 
 Restarts are safe: the file source records its progress in the checkpoint
-before a batch runs, the de-duplication state is checkpointed, and each batch
-writes its own ``batch=<id>`` folder in overwrite mode, so replaying a batch
-after a failure rewrites the same rows instead of appending them twice.
+before a batch runs, and each batch writes its own ``batch=<id>`` folder in
+overwrite mode and leaves that folder out of the comparison, so replaying a
+batch after a failure rewrites the same rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,41 +33,58 @@ ORDER_COLUMNS = ["order_no", "invoice_no", "ledger_date", "sku", "customername",
 DOUBLES = ["unit_cost", "selling_cost", "unit_price", "selling_price"]
 
 
-def _cleaned_stream(raw: DataFrame, dedup_delay: str) -> DataFrame:
+def _cleaned(raw: DataFrame) -> DataFrame:
     parsed = parse_date_strict(F.col("ledger_date"))
     reason = F.when(parsed.isNull(), F.lit("invalid ledger_date")).when(F.col("quantity").isNull(),
                                                                        F.lit("null quantity"))
-    cleaned = raw.select(
+    return raw.select(
         F.struct(*[F.col(c) for c in ORDER_COLUMNS]).alias("raw"), reason.alias("reason"),
-        F.col("order_no"), F.col("invoice_no"), F.col("ledger_date").alias("ledger_text"),
-        parsed.alias("ledger_date"), squish(F.col("sku")).alias("sku"),
+        F.col("order_no"), F.col("invoice_no"), parsed.alias("ledger_date"), squish(F.col("sku")).alias("sku"),
         squish(F.col("customername")).alias("customername"), F.col("quantity"),
-        *[finite(F.col(c)).alias(c) for c in DOUBLES], F.col("exported_at"),
-        # Watermarks need a zoned timestamp; the zone-free export time maps one-to-one onto it.
-        F.col("exported_at").cast("timestamp").alias("event_time"))
-    keys = [c for c in ORDER_COLUMNS if c != "ledger_date"] + ["ledger_text", "reason", "event_time"]
-    return cleaned.withWatermark("event_time", dedup_delay).dropDuplicates(keys)
+        *[finite(F.col(c)).alias(c) for c in DOUBLES], F.col("exported_at"))
+
+
+def _loaded_before(spark: SparkSession, target_dir: str, batch_id: int, schema: str) -> DataFrame | None:
+    """What other batches have loaded, or None if the table doesn't exist yet."""
+    try:
+        table = spark.read.schema(schema).parquet(target_dir)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return table.filter(F.col("batch") != batch_id)
 
 
 def _writer(target_dir: str, quarantine_dir: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        good = batch.filter(F.col("reason").isNull()).select(*ORDER_COLUMNS)
-        bad = batch.filter(F.col("reason").isNotNull()).select("raw.*", "reason")
-        good.write.mode("overwrite").parquet(f"{target_dir}/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
-        batch.unpersist()
+        rows = _cleaned(batch).persist()
+        good = (rows.filter(F.col("reason").isNull()).select(*ORDER_COLUMNS).dropDuplicates()
+                .withColumn("export_day", F.to_date("exported_at")))
+        schema = ", ".join(f"{c} {t}" for c, t in good.dtypes) + ", batch bigint"
+        before = _loaded_before(batch.sparkSession, target_dir, batch_id, schema)
+        if before is not None:
+            days = good.agg(F.min("export_day").alias("a"), F.max("export_day").alias("b")).first()
+            before = before.filter(F.col("export_day").between(F.lit(days["a"]), F.lit(days["b"])))
+            mark = F.xxhash64(*ORDER_COLUMNS)
+            old = before.select(mark.alias("_mark"), *[F.col(c).alias(f"_{c}") for c in ORDER_COLUMNS])
+            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ORDER_COLUMNS]
+            good = (good.withColumn("_own", mark)
+                    .join(old, reduce(lambda x, y: x & y, same, F.col("_own") == F.col("_mark")), "left_anti").drop("_own"))
+        good.write.mode("overwrite").partitionBy("export_day").parquet(f"{target_dir}/batch={batch_id}")
+        (rows.filter(F.col("reason").isNotNull()).select("raw.*", "reason")
+         .write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}"))
+        rows.unpersist()
 
     return write_batch
 
 
 def start_incremental_load(spark: SparkSession, source_dir: str, target_dir: str, quarantine_dir: str,
-                           checkpoint_dir: str, files_per_batch: int = 1, dedup_delay: str = "7 days",
+                           checkpoint_dir: str, files_per_batch: int = 1,
                            available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the stream; ``available_now`` processes everything present, then stops."""
     raw = (spark.readStream.schema(schemas.ORDER_LINES).option("maxFilesPerTrigger", files_per_batch)
            .parquet(source_dir))
-    w = (_cleaned_stream(raw, dedup_delay).writeStream.foreachBatch(_writer(target_dir, quarantine_dir))
+    w = (raw.writeStream.foreachBatch(_writer(target_dir, quarantine_dir))
          .option("checkpointLocation", checkpoint_dir))
     if available_now:
         w = w.trigger(availableNow=True)
