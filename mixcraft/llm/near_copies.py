@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixcraft.llm.arrow import slices
+from mixcraft.llm.arrow import joined, slices
 from mixcraft.llm.components import connected
 from mixcraft.llm.word_hashes import Words, mixed, runs_hash
 from mixcraft.sources.scratch import cut_lineage
@@ -34,6 +34,8 @@ REGISTERS = BANDS * BAND_ROWS
 #: Registers hold exponents of this base; the closer to 1, the closer to plain minima.
 BASE = 1.02
 LOWEST = 1 << 15
+#: Shingles of all documents of a block, about (8 bytes each).
+BLOCK_SHINGLES = 400_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,8 +152,8 @@ def _likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     return both.mapInArrow(judge, "a long, b long")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Keep the pairs whose full shingle sets have 100 * intersection >= percent * union."""
+def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The whole shingle sets of the documents listed in ``wanted``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             counts, values = shingle_sets(batch["text"], size)
@@ -160,6 +162,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 [batch["doc"], pa.array([values[e - n:e].tobytes() for e, n in zip(ends, counts)], pa.binary())],
                 ["doc", "shingles"])
 
+    return docs.join(wanted.select("doc").distinct(), "doc", "left_semi").mapInArrow(sets, "doc long, shingles binary")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Keep the pairs whose full shingle sets have 100 * intersection >= percent * union."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fits = []
@@ -169,12 +176,74 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 fits.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(fits, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    full = docs.join(wanted, "doc", "left_semi").mapInArrow(sets, "doc long, shingles binary")
+    full = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")), size)
     return (pairs.join(full.toDF("a", "sa"), "a").join(full.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
             .mapInArrow(compare, "a long, b long"))
 
 
+def links_between(left: list[int], right: list[int], doc: np.ndarray, part: np.ndarray, sets: list[np.ndarray],
+                  percent: int) -> list[tuple[int, int]]:
+    """Links that join different parts, among the rows ``left`` and ``right``; one for each two parts that meet."""
+    part, found = part.copy(), []
+    sizes = np.array([len(sets[j]) for j in right])
+    values = np.concatenate([sets[j] for j in right])
+    order = np.argsort(values, kind="stable")
+    owner = np.repeat(np.arange(len(right)), sizes)[order]
+    keys, starts, lengths = np.unique(values[order], return_index=True, return_counts=True)
+    rows = np.array(right)
+    for i in left:
+        at = np.minimum(np.searchsorted(keys, sets[i]), len(keys) - 1)
+        at = at[keys[at] == sets[i]]
+        both = np.bincount(joined(starts[at], lengths[at], owner), minlength=len(right))
+        fits = 100 * both >= percent * (len(sets[i]) + sizes - both)
+        for j in rows[fits & (part[rows] != part[i])]:
+            if part[j] != part[i]:
+                found.append((int(doc[i]), int(doc[j])))
+                part[part == part[j]] = part[i]
+    return found
+
+
+def _links_across(rest: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between the parts that share a bucket, from rows (bucket, doc, n, part).
+
+    Parts that meet in buckets form a cluster. Its documents are dealt into
+    blocks of bounded content, apart by set size, and every two blocks whose
+    sizes allow a link are compared inside one group. So a document moves once
+    per pair of blocks, not once per pair of documents.
+    """
+    low = rest.groupBy("bucket").agg(F.min("part").alias("low"))
+    meet = rest.join(low, "bucket").select(F.col("part").alias("a"), F.col("low").alias("b")).distinct()
+    cluster = connected(meet).toDF("part", "cluster")
+    # sets whose sizes lie two levels apart can't reach the similarity
+    level = F.floor(F.log("n") / F.lit(float(np.log(100 / percent) + 1e-9))).cast("int")
+    members = cut_lineage(rest.select("doc", "n", "part").distinct().join(cluster, "part").withColumn("level", level))
+    amount = members.groupBy("cluster", "level").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    placed = members.join(amount, ["cluster", "level"]).withColumn(
+        "block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
+    blocks = amount.select("cluster", "level", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    other = blocks.toDF("cluster", "level_b", "block_b")
+    tiles = blocks.join(other, "cluster").filter(
+        "level_b = level + 1 or (level_b = level and block_b >= block)").withColumn("same", F.expr(
+            "level = level_b and block = block_b"))
+    tile = ["cluster", "level", "block", "level_b", "block_b"]
+    name = F.struct(*tile).alias("tile")
+    ends = (tiles.select("cluster", "level", "block", name, F.when(F.col("same"), 3).otherwise(1).alias("side"))
+            .union(tiles.filter("not same").select("cluster", "level_b", "block_b", name, F.lit(2))))
+    full = _full_sets(docs, members, size)
+    rows = placed.join(full, "doc").join(ends, ["cluster", "level", "block"]).select("tile", "side", "doc", "part", "shingles")
+
+    def compare(table: pa.Table) -> pa.Table:
+        side, doc, part = (table[c].to_numpy() for c in ("side", "doc", "part"))
+        found = []
+        if (side & 1).any() and (side & 2).any() and (part != part[0]).any():
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+            found = links_between(np.flatnonzero(side & 1).tolist(), np.flatnonzero(side & 2).tolist(), doc, part, sets, percent)
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return rows.groupBy("tile").applyInArrow(compare, "a long, b long")
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5,
                 percent: int = 80) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar shingle sets.
@@ -210,14 +279,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingl
               .select("bucket", "doc", "n", F.coalesce("found", "doc").alias("part")))
     mixed_buckets = (member.groupBy("bucket").agg(F.min("part").alias("x"), F.max("part").alias("y"))
                      .filter("x < y").select("bucket"))
-    rest = member.join(mixed_buckets, "bucket", "left_semi")
-    parts = rest.groupBy("bucket", "part").agg(F.collect_list(F.struct("doc", "n")).alias("docs"))
-    across = (parts.toDF("bucket", "part_a", "docs_a").join(parts.toDF("bucket", "part_b", "docs_b"), "bucket")
-              .filter("part_a < part_b").select(F.explode("docs_a").alias("x"), "docs_b")
-              .select("x", F.explode("docs_b").alias("y")).filter(close(F.col("x.n"), F.col("y.n")))
-              .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
-              .join(first, ["a", "b"], "left_anti"))
-    final = connected(first.union(links(across))).toDF("head", "component")
+    rest = cut_lineage(member.join(mixed_buckets, "bucket", "left_semi"))
+    across = cut_lineage(_links_across(rest, rows, shingle, percent))
+    final = connected(first.union(across)).toDF("head", "component")
     return (sketched.join(heads, "same", "left").join(final, "head", "left")
             .select(F.col("doc").alias(key), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "head", "doc").alias("component_id"))
