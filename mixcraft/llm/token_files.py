@@ -120,7 +120,7 @@ def _codes(definition: str) -> PieceCodes:
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return lengths, np.fromiter((i for x in ids for i in x), np.int32, int(lengths.sum()))
 
-    return PieceCodes(encode)
+    return PieceCodes(encode, limit=900_000)  # about 180 MB; each piece known saves a call of the library
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = None, end_id: int | None = None,
