@@ -254,11 +254,58 @@ def response_curves(sales: DataFrame, spend: DataFrame, betas: Mapping[str, floa
         F.sum("spend").alias("spend"))
     beta_map = F.create_map(*[x for ch, b in betas.items() for x in (F.lit(ch), F.lit(float(b)))])
     base = s.join(p, "channel", "left").withColumn("__beta", beta_map[F.col("channel")])
+    return _projected(base, n_steps, start, step).select(
+        "channel", "multiplier", "year", "spend", "sales", "new_spend", "new_sales")
+
+
+def _projected(base: DataFrame, n_steps: int, start: float, step: float) -> DataFrame:
+    """Each row of spend, sales and slope ``__beta`` at every multiplier."""
     grid = base.withColumn("__i", F.explode(F.sequence(F.lit(0), F.lit(n_steps - 1))))
-    m = F.round(F.lit(start) + F.lit(step) * F.col("__i"), 2)
-    return grid.select("channel", m.alias("multiplier"), F.col("year").cast("int"), "spend", "sales",
-                       (F.col("spend") * (F.lit(1.0) + m)).alias("new_spend"),
-                       (F.col("sales") * F.expm1(F.col("__beta") * (F.lit(1.0) + m))).alias("new_sales"))
+    grid = grid.withColumn("multiplier", F.round(F.lit(start) + F.lit(step) * F.col("__i"), 2))
+    level = F.lit(1.0) + F.col("multiplier")
+    return grid.withColumns({"year": F.col("year").cast("int"), "new_spend": F.col("spend") * level,
+                             "new_sales": F.col("sales") * F.expm1(F.col("__beta") * level)})
+
+
+def group_response_curves(sales: DataFrame, spend: DataFrame, coefs: Coefficients, channels: Sequence[str] = IMPACT_TERMS,
+                          n_steps: int = 30, start: float = -0.9, step: float = 0.1) -> DataFrame:
+    """The response curves of each group, from its own spend, sales and slope in the latest year of any group.
+
+    Without spend there is nothing to scale, so the projected sales are null.
+    """
+    group = coefs.group_col
+    latest = sales.agg(F.max("year").alias("__y"))
+    base = sales.join(F.broadcast(latest), F.col("year") == F.col("__y")).join(spend, [group, "year", "channel"], "left")
+    base = with_group_effects(base, coefs)
+    slope = F.coalesce(*[F.when(F.col("channel") == ch, coefs.beta(ch)) for ch in channels], F.lit(0.0))
+    grid = _projected(base.withColumn("__beta", slope), n_steps, start, step)
+    return grid.select(group, "channel", "multiplier", "year", F.col("__beta").alias("beta"), "spend", "sales", "new_spend",
+                       F.when(F.col("spend") != 0, F.col("new_sales")).alias("new_sales"))
+
+
+def reconcile_spend(panel: DataFrame, spend: DataFrame, group: str, date: str,
+                    channels: Sequence[str] = IMPACT_TERMS) -> DataFrame:
+    """Weeks per group and channel with exposure, spend, both or neither, and the dollars spent without exposure.
+
+    Both tables hold one row per group and week. A value counts as present when it is above 0.
+    """
+    columns = [c for c in spend.columns if c not in (group, date)]
+    paid = {ch: spend_column_for(ch, columns) for ch in channels}
+    left = panel.select(group, date, F.lit(True).alias("__p"), *[col(ch).alias(f"__x_{ch}") for ch in channels])
+    right = spend.select(group, date, *[(col(c) if c else F.lit(None).cast("double")).alias(f"__s_{ch}") for ch, c in paid.items()])
+    weeks = left.join(right, [group, date], "full")
+    aggs = [F.count_if(F.col("__p").isNull()).alias("weeks_no_panel_row")]
+    items = []
+    for ch in channels:
+        x, s = (F.coalesce(F.col(f"__{side}_{ch}") > 0, F.lit(False)) for side in "xs")
+        measures = {"weeks_both": F.count_if(x & s), "weeks_exposure_only": F.count_if(x & ~s),
+                    "weeks_spend_only": F.count_if(~x & s), "weeks_neither": F.count_if(~x & ~s),
+                    "unmatched_spend": F.coalesce(F.sum(F.when(~x & s, F.col(f"__s_{ch}"))), F.lit(0.0))}
+        aggs += [e.alias(f"{m}_{ch}") for m, e in measures.items()]
+        items.append(F.struct(F.lit(ch).alias("channel"), *[F.col(f"{m}_{ch}").alias(m) for m in measures]))
+    return weeks.groupBy(group).agg(*aggs).select(group, "weeks_no_panel_row", F.explode(F.array(*items)).alias("c")).select(
+        group, "c.channel", "c.weeks_both", "c.weeks_exposure_only", "c.weeks_spend_only", "c.weeks_neither",
+        "weeks_no_panel_row", "c.unmatched_spend")
 
 
 # ---------------------------------------------------------------------------

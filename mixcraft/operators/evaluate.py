@@ -57,11 +57,16 @@ def auc_from_scores(df: DataFrame, label: str, score: str) -> float:
     return float(ev.evaluate(df.select(col(score).cast("double").alias("__s"), col(label).cast("double").alias("__y"))))
 
 
-def classification_report(df: DataFrame, label: str, prob: str, threshold: float = 0.5) -> DataFrame:
-    """Confusion counts, accuracy, precision, recall, F1, log loss and ROC AUC in one row."""
+def classification_report(df: DataFrame, label: str, prob: str, threshold: float = 0.5, margin: float = 0.0) -> DataFrame:
+    """Confusion counts, accuracy, precision, recall, F1, log loss and ROC AUC in one row.
+
+    The log loss holds probabilities at least ``margin`` away from 0 and 1; without
+    a margin, one wrong row that the model was certain of makes it infinite.
+    """
     y, p = col(label), col(prob)
     pred = (p > threshold).cast("int")
-    sure = F.when(y == 1, p).when(y == 0, 1 - p)  # probability given to what came true
+    held = F.least(F.greatest(p, F.lit(margin)), F.lit(1.0 - margin))
+    sure = F.when(y == 1, held).when(y == 0, 1 - held)  # probability given to what came true
     agg = df.agg(
         F.count_if((pred == 1) & (y == 1)).alias("tp"), F.count_if((pred == 1) & (y == 0)).alias("fp"),
         F.count_if((pred == 0) & (y == 0)).alias("tn"), F.count_if((pred == 0) & (y == 1)).alias("fn"),

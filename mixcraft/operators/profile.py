@@ -321,57 +321,62 @@ def zscore_outliers(df: DataFrame, cols: Sequence[str], group: str, time: str, t
 # Distributions
 
 
-def density_table(df: DataFrame, cols: Sequence[str], points: int = 50) -> DataFrame:
-    """Gaussian kernel density on an evenly spaced grid per column (bandwidth s n^(-1/5)).
-
-    One aggregate gets n, s, min and max per column. A second scan lets each
-    partition add up, with NumPy, the kernel of its values at every grid
-    point; Spark sums those partial (column, grid point) rows. Rows are never
-    multiplied by the grid.
+def level_densities(df: DataFrame, level: Column, cols: Sequence[str], points: int = 50) -> DataFrame:
+    """Gaussian kernel density of each column within each level, on one even grid per column (bandwidth s n^(-1/5)).
+
+    The grid spans the column's range over all levels. ``level`` has few values;
+    rows without one are left out. One aggregate gets n, s, min and max. A second
+    scan lets each partition add up, with NumPy, the kernel of its values at every
+    grid point; Spark sums those partial rows. Rows are never multiplied by the
+    grid. The density is null where a level has one value or equal values only.
     """
     import pandas as pd
 
-    st = df.agg(*[x for i, c in enumerate(cols) for x in (
-        F.count(col(c)).alias(f"n{i}"), F.stddev_samp(col(c)).alias(f"s{i}"),
-        F.min(col(c)).alias(f"lo{i}"), F.max(col(c)).alias(f"hi{i}"))]).first()
+    names = [f"v{i}" for i in range(len(cols))]
+    data = df.select(level.cast("string").alias("level"), *[present(col(c).cast("double")).alias(v) for c, v in zip(cols, names)])
+    data = data.filter("level is not null")
+    stats = data.groupBy("level").agg(*[f(v).alias(f"{k}{v}") for v in names for k, f in (
+        ("n", F.count), ("s", F.stddev_samp), ("lo", F.min), ("hi", F.max))]).collect()
     grids = {}
-    for i, c in enumerate(cols):
-        n, s, lo, hi = st[f"n{i}"], st[f"s{i}"], st[f"lo{i}"], st[f"hi{i}"]
-        if n:
-            xs = np.array([lo + k * (hi - lo) / (points - 1) for k in range(points)])
-            grids[i] = (xs, s * n ** (-0.2) if s else None, n)
-    active = [i for i, (_, h, _) in grids.items() if h]
-    names = [f"v{i}" for i in active]
+    for v in names:
+        ends = [(r[f"lo{v}"], r[f"hi{v}"]) for r in stats if r[f"n{v}"]]
+        if ends:
+            lo, hi = min(e[0] for e in ends), max(e[1] for e in ends)
+            grids[v] = np.array([lo + k * (hi - lo) / (points - 1) for k in range(points)])
+    widths = {(r.level, v): r[f"s{v}"] * r[f"n{v}"] ** (-0.2) for r in stats for v in names if r[f"s{v}"]}
 
     def partial_sums(batches):
-        acc = {i: np.zeros(points) for i in active}
+        sums = {key: np.zeros(points) for key in widths}
         for pdf in batches:
-            for i, name in zip(active, names):
-                v = pdf[name].to_numpy(dtype=float, na_value=np.nan)
-                v = v[~np.isnan(v)]
-                xs, h, _ = grids[i]
-                for start in range(0, len(v), 4096):
-                    u = (xs[None, :] - v[start:start + 4096, None]) / h
-                    acc[i] += np.exp(-0.5 * u * u).sum(axis=0)
-        yield pd.DataFrame({"c": np.repeat(np.array(active, dtype="int32"), points),
-                            "k": np.tile(np.arange(points, dtype="int32"), len(active)),
-                            "s": np.concatenate([acc[i] for i in active]) if active else np.zeros(0)})
+            for name, part in pdf.groupby("level"):
+                for v in names:
+                    if (name, v) not in widths:
+                        continue
+                    x = part[v].dropna().to_numpy(dtype=float)
+                    for start in range(0, len(x), 4096):
+                        u = (grids[v][None, :] - x[start:start + 4096, None]) / widths[name, v]
+                        sums[name, v] += np.exp(-0.5 * u * u).sum(axis=0)
+        for (name, v), total in sums.items():
+            yield pd.DataFrame({"level": name, "v": v, "k": np.arange(points, dtype="int32"), "s": total})
 
     sums = {}
-    if active:
-        data = df.select(*[col(cols[i]).cast("double").alias(f"v{i}") for i in active])
-        for r in data.mapInPandas(partial_sums, "c int, k int, s double").groupBy("c", "k").agg(
-                F.sum("s").alias("s")).collect():
-            sums[(r.c, r.k)] = r.s
+    if widths:
+        sums = {(r.level, r.v, r.k): r.s for r in data.mapInPandas(partial_sums, "level string, v string, k int, s double")
+                .groupBy("level", "v", "k").agg(F.sum("s").alias("s")).collect()}
     rows = []
-    for i, c in enumerate(cols):
-        if i not in grids:
-            continue
-        xs, h, n = grids[i]
-        for k, x in enumerate(xs):
-            d = None if not h else sums[(i, k)] / (n * h * math.sqrt(2 * math.pi))
-            rows.append((c, k, float(x), d))
-    return df.sparkSession.createDataFrame(rows, "column string, grid_index int, x double, density double")
+    for r in stats:
+        for c, v in zip(cols, names):
+            n, h = r[f"n{v}"], widths.get((r.level, v))
+            for k, x in enumerate(grids[v] if n else []):
+                d = sums[r.level, v, k] / (n * h * math.sqrt(2 * math.pi)) if h else None
+                rows.append((c, r.level, k, float(x), n, d))
+    return df.sparkSession.createDataFrame(
+        rows, "column string, level string, grid_index int, x double, n bigint, density double")
+
+
+def density_table(df: DataFrame, cols: Sequence[str], points: int = 50) -> DataFrame:
+    """Gaussian kernel density of each column on an even grid (see ``level_densities``)."""
+    return level_densities(df, F.lit("all"), cols, points).select("column", "grid_index", "x", "density")
 
 
 def percentile_levels() -> list[float]:

@@ -10,6 +10,7 @@ from mixcraft.operators.evaluate import class_histograms as histograms, classifi
 from mixcraft.operators.evaluate import confusion_cell, share_index
 from mixcraft.operators.features import quantile_edges, woe_table
 from mixcraft.operators.models import logit
+from mixcraft.operators.profile import level_densities
 from mixcraft.plans.common import read_table
 
 
@@ -61,6 +62,13 @@ def confusion_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_index(s, "source", "cell")
 
 
+def confusion_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How document length is distributed within each confusion cell."""
+    s = scored_documents(spark, data_dir)
+    return level_densities(s, confusion_cell(F.col("quality"), F.col("predicted")), ["n_chars"]).select(
+        F.col("level").alias("cell"), "grid_index", "x", "n", "density")
+
+
 def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document-length histogram per quality class on one 20-bin grid."""
     return histograms(labelled_documents(spark, data_dir), "quality", "n_chars", 20)

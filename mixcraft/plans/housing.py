@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from mixcraft.functions.bins import bin_from_edges, equal_width_bin
 from mixcraft.functions.columns import double_columns
 from mixcraft.operators import profile
+from mixcraft.operators.drift import drift_report
+from mixcraft.operators.evaluate import classification_report, residual_flag
 from mixcraft.operators.features import (HOUSING_NUMERIC, HOUSING_RATIOS, HousingPreparation, correlation_scores,
                                          fit_clip_bounds, income_band, level_column_name, quantile_edges,
                                          rank_features, treat_outliers)
-from mixcraft.operators.models import (assemble, complete_rows, moments, ols, ols_inference, r2_expr, regressor,
+from mixcraft.operators.models import (LinearFit, assemble, complete_rows, moments, ols, ols_inference, r2_expr, regressor,
                                        vif_elimination as vif_elimination_op, vif_from_cov)
+from mixcraft.operators.quantiles import exact_quantiles
 from mixcraft.operators.split import kfold, random_split, stratified_split
 from mixcraft.plans.common import output_path, read_table, scratch_path
 
@@ -184,6 +187,14 @@ def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(fit.terms(), "term string, beta double")
 
 
+def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density of each feature among tracts whose value the regression over-, under- or closely predicts."""
+    t = complete_rows(tracts(spark, data_dir), OLS_FEATURES + [TARGET])
+    flag = residual_flag(F.col(TARGET), ols(t, OLS_FEATURES, TARGET).predict_expr())
+    return profile.level_densities(t, flag, OLS_FEATURES).select(
+        F.col("column").alias("feature"), F.col("level").alias("flag"), "grid_index", "x", "n", "density")
+
+
 def _vif_rows(df: DataFrame, feats: list[str]) -> dict[str, float]:
     m = moments(complete_rows(df, feats), feats)
     return vif_from_cov(m.cov, feats)
@@ -242,6 +253,53 @@ def pca_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "component int, feature string, loading double, explained_variance_ratio double")
 
 
+# ---------------------------------------------------------------------------
+# Scoring new tracts
+
+
+def fit_value_scorer(t: DataFrame, path: str) -> None:
+    """Fit the preparation and a linear model of house value on ``t``, and save both under ``path``.
+
+    The location indicators add up to one, so the effects of the classes that occur
+    are held to a sum of zero: the last one is minus the sum of the others.
+    """
+    spark = t.sparkSession
+    prep = HousingPreparation.fit(t, levels=LOCATION_LEVELS)
+    rows = prep.transform(t).select(*PREPARED_COLUMNS).fillna(0.0, subset=PREPARED_FEATURES)
+    numeric = HOUSING_NUMERIC + HOUSING_RATIOS
+    places = PREPARED_FEATURES[len(numeric):]
+    seen = rows.agg(*[F.max(c).alias(c) for c in places]).first()
+    *free, last = [c for c in places if seen[c]] or [places[-1]]
+    fit = ols(rows.withColumns({c: F.col(c) - F.col(last) for c in free}), numeric + free, TARGET)
+    coef = dict(zip(fit.features, fit.coef))
+    coef[last] = -sum(coef[c] for c in free)
+    prep.save(spark, f"{path}/preparation")
+    LinearFit(PREPARED_FEATURES, fit.intercept, np.array([coef.get(c, 0.0) for c in PREPARED_FEATURES]), fit.n).save(
+        spark, f"{path}/model")
+
+
+def score_tracts(t: DataFrame, path: str) -> DataFrame:
+    """Predicted house value of each tract, by the preparation and model saved under ``path``; nothing is refitted."""
+    spark = t.sparkSession
+    prep, model = HousingPreparation.load(spark, f"{path}/preparation"), LinearFit.load(spark, f"{path}/model")
+    rows = prep.transform(t).fillna(0.0, subset=PREPARED_FEATURES)
+    return rows.select("tract_id", model.predict_expr().alias("yhat"))
+
+
+def pipeline_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the new tracts with the saved preparation and model of the known ones; write the scores."""
+    saved = scratch_path(spark, data_dir, "house_value_scorer")
+    fit_value_scorer(tracts(spark, data_dir), saved)
+    out = output_path(spark, data_dir, "new_tract_scores")
+    score_tracts(read_table(spark, data_dir, "new_tracts"), saved).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def batch_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the new tracts has moved from the known tracts."""
+    return drift_report(tracts(spark, data_dir), read_table(spark, data_dir, "new_tracts"), HOUSING_NUMERIC, ["ocean_proximity"])
+
+
 # ---------------------------------------------------------------------------
 # Tree models and model selection
 
@@ -303,6 +361,32 @@ def regression_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([tuple(r) for r in rows], out.schema)
 
 
+def classification_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression, random forest and boosted trees of above-median house value, judged on the same test tracts."""
+    from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+    from pyspark.ml.functions import vector_to_array
+
+    prep = _prepared(spark, data_dir)
+    middle = exact_quantiles(prep, [TARGET], [0.5])[TARGET][0]
+    split = stratified_tracts(spark, data_dir).select("tract_id", "split")
+    data = prep.join(split, "tract_id").fillna(0.0, subset=PREPARED_FEATURES)
+    data = data.withColumn("label", F.when(F.col(TARGET) > F.lit(middle), 1.0).otherwise(0.0))
+    data = assemble(data, PREPARED_FEATURES).select("features", "label", "split").cache()
+    train, test = data.filter("split = 'train'"), data.filter("split = 'test'")
+    models = {"logit": LogisticRegression(maxIter=200), "forest": RandomForestClassifier(numTrees=50, maxDepth=10, seed=42),
+              "boosted": GBTClassifier(maxIter=40, maxDepth=5, seed=42)}
+    parts = []
+    for name, estimator in models.items():
+        scored = estimator.fit(train).transform(test).select("label", vector_to_array("probability")[1].alias("p"))
+        parts.append((name, *classification_report(scored, "label", "p", margin=1e-15).first()))
+    data.unpersist()
+    parts.sort(key=lambda r: (-r[-1], r[0]))
+    return spark.createDataFrame(
+        [(*r, i) for i, r in enumerate(parts, start=1)],
+        "model string, tp bigint, fp bigint, tn bigint, fn bigint, accuracy double, precision double, recall double, "
+        "f1 double, log_loss double, roc_auc double, rank int")
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear, tree, forest and boosted candidates ranked by mean R squared over three shared folds."""
     data = assemble(kfold(_prepared(spark, data_dir).fillna(0.0, subset=PREPARED_FEATURES), ["tract_id"], 3),

@@ -116,6 +116,17 @@ def response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return attr.response_curves(channel_sales(spark, data_dir), channel_spend(spark, data_dir), betas)
 
 
+def group_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response curves of each product group, from its own spend, sales and slope."""
+    coefs = _coefficients(spark, data_dir, collapsed_panel(spark, data_dir))
+    return attr.group_response_curves(channel_sales(spark, data_dir), channel_spend(spark, data_dir), coefs)
+
+
+def media_spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks and dollars per group and channel where exposure or spend lacks its counterpart."""
+    return attr.reconcile_spend(collapsed_panel(spark, data_dir), read_table(spark, data_dir, "media_spend"), *PANEL_KEYS)
+
+
 def baseline_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model variable next to its configured baseline (statistic, number, zero or itself)."""
     panel = collapsed_panel(spark, data_dir)
@@ -462,6 +473,7 @@ def mix_attribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = attr.channel_sales(wide, "ppg_item", "week_start", "units_sold", "sales_dollars")
     spend = channel_spend(spark, data_dir)
     panel = collapsed_panel(spark, data_dir)
-    betas = {v: _coefficients(spark, data_dir, panel).fixed.get(v, 0.0) for v in MEDIA}
+    fixed = _coefficients(spark, data_dir, panel).fixed
+    betas = {v: fixed.get(v, 0.0) for v in MEDIA}
     attr.response_curves(sales, spend, betas).write.mode("overwrite").parquet(f"{out}/response_curves")
     return attr.channel_roi(sales, spend, "ppg_item")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixcraft.functions.bins import bin_from_edges
-from mixcraft.functions.columns import col
+from mixcraft.functions.columns import cast_columns, clean_names, col
 from mixcraft.functions.dates import month_label, parse_date_strict, quarter_label, week_start_sunday, year_label
 from mixcraft.functions.stats import finite
 from mixcraft.functions.text import squish, strip_ws
@@ -36,6 +36,7 @@ from mixcraft.operators.split import kfold, sample_rows, stratified_split
 from mixcraft.operators.timeseries import customer_history
 from mixcraft.plans.common import output_path, read_table, scratch_path
 from mixcraft.sources import schemas
+from mixcraft.sources.files import DatasetCatalog
 from mixcraft.sources.fingerprint import table_fingerprint as fingerprint_of
 
 ORDER_COLUMNS = ["order_no", "invoice_no", "ledger_date", "sku", "customername", "quantity", "unit_cost",
@@ -89,15 +90,16 @@ def order_validity(raw: DataFrame):
 
 
 def clean_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(cleaned valid lines with the row identity, quarantined raw lines with a reason)."""
+    """(cleaned valid lines, quarantined raw lines with a reason), with the row identity if ``raw`` has it."""
     valid, reason = order_validity(raw)
     tagged = raw.withColumn("reason", reason)
+    row_id = [c for c in ROW_ID if c in raw.columns]
     good = tagged.filter(F.col("reason").isNull()).withColumns({
         "ledger_date": parse_date_strict(col("ledger_date")),
         "sku": squish(col("sku")), "customername": squish(col("customername")),
         **{c: finite(col(c)) for c in ORDER_DOUBLES}})
-    bad = tagged.filter(F.col("reason").isNotNull()).select(*ORDER_COLUMNS, "reason", *ROW_ID)
-    return good.select(*ORDER_COLUMNS, *ROW_ID), bad
+    bad = tagged.filter(F.col("reason").isNotNull()).select(*ORDER_COLUMNS, "reason", *row_id)
+    return good.select(*ORDER_COLUMNS, *row_id), bad
 
 
 def build_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -128,6 +130,20 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*ORDER_COLUMNS)
 
 
+def onboard_orders(catalog: DatasetCatalog) -> DataFrame:
+    """Bring the text export ``raw/orders`` into the catalogue: clean names, types and values, one location per year.
+
+    A number or time that can't be read stops the job; invalid lines go to
+    ``quarantine/orders`` with their reason, the others to ``cleaned/orders``.
+    """
+    types = dict(c.split() for c in schemas.ORDER_LINES.split(", "))
+    raw = cast_columns(clean_names(catalog.load("raw/orders"), {"orderno": "order_no"}), types)
+    good, bad = clean_orders(raw)
+    catalog.save(bad, "quarantine/orders")
+    catalog.save_split(good, "cleaned/orders", "year", F.year("ledger_date"))
+    return catalog.load("cleaned/orders", year="*").select(*ORDER_COLUMNS)
+
+
 def sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined sales rows, with the row identity (lazy apart from the key check)."""
     good, _ = clean_orders(raw_order_lines(spark, data_dir))

@@ -8,11 +8,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-
-
 # Timestamp text layout with microseconds, so CSV round trips keep full precision.
 MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -93,7 +91,10 @@ class DatasetSpec:
 
 
 class DatasetCatalog:
-    """Read and write datasets by ``stage/name`` key."""
+    """Read and write datasets by ``stage/name`` key.
+
+    ``load`` takes a glob for a location field, so ``year="*"`` reads all years.
+    """
 
     def __init__(self, spark: SparkSession, entries: Mapping[str, DatasetSpec | Mapping]):
         self.spark = spark
@@ -102,8 +103,13 @@ class DatasetCatalog:
     def list(self, prefix: str = "") -> list[str]:
         return sorted(k for k in self.entries if k.startswith(prefix))
 
+    def spec(self, key: str) -> DatasetSpec:
+        if key not in self.entries:
+            raise KeyError(f"no dataset {key!r}; known: {', '.join(self.list())}")
+        return self.entries[key]
+
     def load(self, key: str, schema: StructType | str | None = None, **kw) -> DataFrame:
-        spec = self.entries[key]
+        spec = self.spec(key)
         fmt = spec.fmt()
         reader = self.spark.read.format(fmt).options(**spec.options)
         if fmt == "csv":
@@ -115,7 +121,7 @@ class DatasetCatalog:
         return reader.load(spec.resolve(**kw))
 
     def save(self, df: DataFrame, key: str, mode: str = "overwrite", **kw) -> str:
-        spec = self.entries[key]
+        spec = self.spec(key)
         fmt = spec.fmt()
         w = df.write.mode(mode).format(fmt).options(**spec.options)
         if fmt == "csv":
@@ -126,6 +132,18 @@ class DatasetCatalog:
         w.save(uri)
         return uri
 
+    def save_split(self, df: DataFrame, key: str, field_name: str, value: Column, mode: str = "overwrite", **kw) -> None:
+        """Save the rows under one location per ``value``, which fills the location field ``field_name``.
+
+        The location ends in ``<field>={<field>}``, so one partitioned write serves all values.
+        """
+        spec = self.spec(key)
+        parent, _, leaf = spec.uri.rstrip("/").rpartition("/")
+        if leaf != f"{field_name}={{{field_name}}}":
+            raise ValueError(f"the location of {key!r} doesn't end in {field_name}={{{field_name}}}: {spec.uri}")
+        w = df.withColumn(field_name, value).write.mode(mode).format(spec.fmt()).options(**spec.options)
+        w.partitionBy(field_name).save(DatasetSpec(parent).resolve(**kw))
+
 
 # ---------------------------------------------------------------------------
 # Layout-checked union scan

@@ -11,7 +11,7 @@ import pandas as pd
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "mixcraft" / "plans" / "sql"
 TABLES = ["order_lines", "product_master", "media_panel", "media_spend", "mix_coefficients", "housing_tracts",
-          "documents", "labels", "events"]
+          "new_tracts", "documents", "labels", "events"]
 
 
 def sql_text(name: str) -> str:
