@@ -52,34 +52,30 @@ def stratified_split(df: DataFrame, stratum: Column, key: Sequence[str], test_si
                      broadcast_counts: bool = False) -> DataFrame:
     """Exactly round(test_size * n) 'test' rows in every stratum of n rows, chosen at random.
 
-    Rows are ordered inside a stratum by a seeded hash u of their key. Rather
-    than sorting a whole stratum in one task, u is cut into ``n_buckets``
-    sub-buckets: a small aggregate gives each sub-bucket's count and the
-    number of rows in earlier sub-buckets, and the row's rank is that offset
-    plus its rank inside the sub-bucket. A hot stratum is therefore spread
-    over many window partitions. Null strata form one stratum of their own.
-    The count table has at most strata x ``n_buckets`` rows; pass
-    ``broadcast_counts`` when the number of strata is known to be small.
+    Rows are ordered inside a stratum by a seeded hash u of their key, which
+    identifies a row, and the first ones are 'test'. Only the last of them has to
+    be found: u is cut into ``n_buckets`` ranges, their counts tell which range
+    holds it, and only that range is ranked. All rows are then compared with it
+    where they are, so full rows are neither sorted nor moved for the split. Null
+    strata form one stratum of their own. Pass ``broadcast_counts`` when the
+    number of strata is known to be small.
     """
     u = seeded_unit(seed, *[col(k) for k in key])
-    tagged = df.withColumns({"__s": stratum, "__u": u}).withColumn(
-        "__b", F.floor(F.col("__u") * F.lit(n_buckets)).cast("int"))
-    counts = tagged.groupBy("__s", "__b").agg(F.count(F.lit(1)).alias("__cnt"))
+    tagged = df.withColumns({"__s": stratum, "__b": F.floor(u * F.lit(n_buckets)).cast("int"),
+                             "__o": F.struct(u.alias("u"), *[col(k).alias(f"k{i}") for i, k in enumerate(key)])})
     per_s = Window.partitionBy("__s")
-    counts = counts.select(
-        F.col("__s").alias("__cs"), F.col("__b").alias("__cb"),
-        F.coalesce(F.sum("__cnt").over(per_s.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("__before"),
-        F.round(F.sum("__cnt").over(per_s) * F.lit(float(test_size))).alias("__target"),
-    )
-    within = Window.partitionBy("__s", "__b").orderBy("__u", *[col(k) for k in key])
-    ranked = tagged.withColumn("__r", F.row_number().over(within))
-    out = ranked.join(F.broadcast(counts) if n_buckets <= 65536 and broadcast_counts else counts,
-                      on=[F.col("__s").eqNullSafe(F.col("__cs")), F.col("__b") == F.col("__cb")],
-                      how="left").drop("__cs", "__cb")
-    out = out.withColumn(name, F.when(F.col("__before") + F.col("__r") <= F.col("__target"), "test")
-                         .otherwise("train"))
-    return out.drop("__s", "__u", "__b", "__r", "__before", "__target")
+    before = F.coalesce(F.sum("__n").over(per_s.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    target = F.round(F.sum("__n").over(per_s) * F.lit(float(test_size)))
+    last = (tagged.groupBy("__s", "__b").agg(F.count(F.lit(1)).alias("__n"))
+            .select(F.col("__s").alias("__cs"), F.col("__b").alias("__cb"), "__n", (target - before).alias("__place"))
+            .filter("__place between 1 and __n"))
+    ranked = tagged.select("__s", "__b", "__o").join(
+        last, F.col("__s").eqNullSafe(F.col("__cs")) & (F.col("__b") == F.col("__cb")))
+    cuts = (ranked.withColumn("__r", F.row_number().over(Window.partitionBy("__s", "__b").orderBy("__o")))
+            .filter("__r = __place").select("__cs", F.col("__o").alias("__cut")))
+    out = tagged.join(F.broadcast(cuts) if broadcast_counts else cuts, F.col("__s").eqNullSafe(F.col("__cs")), "left")
+    return out.withColumn(name, F.when(F.col("__o") <= F.col("__cut"), "test").otherwise("train")).drop(
+        "__s", "__b", "__o", "__cs", "__cut")
 
 
 def kfold(df: DataFrame, key: Sequence[str], k: int, seed: int = 42, name: str = "fold") -> DataFrame:

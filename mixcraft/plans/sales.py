@@ -204,14 +204,14 @@ def price_deciles(df: DataFrame, edges: list[float], price: str = "unit_price",
 def split_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows with history features, price decile and split (train/test), row identity kept.
 
-    History uses every sales row; rows without a price are dropped afterwards.
-    The decile edges only need the price column of the written sales table.
+    History uses every sales row; rows without a price, a stratum of their own, are
+    dropped afterwards. Edges and split come first, as they only need the price
+    and row identity of the written sales table.
     """
     sales = written_sales_table(spark, data_dir)
-    edges = price_edges(sales)
-    h = with_history(sales).filter(F.col("unit_price").isNotNull())
-    d = price_deciles(h, edges)
-    return stratified_split(d, F.col("price_decile"), ROW_ID, test_size=0.2, seed=42, broadcast_counts=True)
+    d = price_deciles(sales, price_edges(sales))
+    split = stratified_split(d, F.col("price_decile"), ROW_ID, test_size=0.2, seed=42, broadcast_counts=True)
+    return with_history(split).filter(F.col("unit_price").isNotNull())
 
 
 SPLIT_COLUMNS = ORDER_COLUMNS + [c for c in PRODUCT_COLUMNS if c != "sku"] + [
