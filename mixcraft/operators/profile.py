@@ -53,13 +53,15 @@ def numeric_profile(df: DataFrame, cols: Sequence[str], group: str | None, time:
     from mixcraft.operators.quantiles import grouped_quantiles
 
     if group:
-        agg = long.groupingSets([[col(group), F.col("column")], [F.col("column")]], col(group), F.col("column")).agg(*aggs)
-        per_group = grouped_quantiles(long, [group, "column"], v, NUMERIC_PROBS)
-        overall = grouped_quantiles(long, ["column"], v, NUMERIC_PROBS).select(
-            F.lit(None).cast(long.schema[group].dataType).alias(group), "column", "__q")
-        q = per_group.unionByName(overall)
-        q = q.select(col(group).alias("__g"), F.col("column").alias("__c"), "__q")
-        agg = agg.join(q, col(group).eqNullSafe(F.col("__g")) & (F.col("column") == F.col("__c")), "left")
+        agg = long.groupingSets([[col(group), F.col("column")], [F.col("column")]], col(group), F.col("column")).agg(
+            *aggs, (F.grouping(col(group)) == 1).alias("__all"))
+        # each value counts in its group and overall
+        none = F.lit(None).cast(long.schema[group].dataType)
+        both = F.array(*[F.struct(F.lit(o).alias("overall"), g.alias("g")) for o, g in ((False, col(group)), (True, none))])
+        q = grouped_quantiles(long.select("column", "value", F.inline(both)), ["overall", "g", "column"], v, NUMERIC_PROBS)
+        q = q.select(F.col("overall").alias("__o"), F.col("g").alias("__g"), F.col("column").alias("__c"), "__q")
+        agg = agg.join(q, (F.col("__all") == F.col("__o")) & col(group).eqNullSafe(F.col("__g"))
+                       & (F.col("column") == F.col("__c")), "left")
     else:
         agg = long.groupBy("column").agg(*aggs)
         q = grouped_quantiles(long, ["column"], v, NUMERIC_PROBS).select(F.col("column").alias("__c"), "__q")

@@ -1,163 +1,74 @@
-"""Exact quantiles (linear interpolation) that stay exact and bounded at any row count.
-
-Spark's ``percentile`` merges every distinct value of a column in one task,
-which is right for small or low-resolution columns but not for billions of
-distinct values. Above ``direct_limit`` rows each needed order statistic is
-found by narrowing:
-
-1. approximate quantiles of the current value range give up to ``fanout``
-   bucket edges;
-2. one pass counts rows (and min/max) per bucket, assigned by binary search
-   with ``Bucketizer``, so the bucket holding each wanted rank is known exactly;
-3. the range shrinks to that bucket and the rank to its offset inside it.
-
-Each round divides the range by about ``fanout``; a bucket holding one
-repeated value resolves at once, and a range of at most ``collect_limit``
-rows is finished by an ordered take. No step holds more than ``fanout``
-counts or ``collect_limit`` values. Null and NaN values are ignored.
+"""Exact quantiles (linear interpolation) of any number of rows, columns and groups in one sort.
+
+Spark's ``percentile`` merges all distinct values of a group in one task. Here
+all values are sorted once by group and value across the cluster; the row
+counts of each group in each partition say where the wanted positions lie, and
+a join on the position picks their values. The number of jobs depends on
+neither groups, columns nor levels, and equal values are spread over partitions.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mixcraft.functions.columns import col
+from mixcraft.sources.scratch import cut_lineage
 
-
-def _clean(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
-
-
-def _order_stats(df: DataFrame, x: Column, n: int, ranks: list[int], fanout: int, collect_limit: int) -> dict[int, float]:
-    """Values at 0-based ranks among the non-null values of ``x`` (n of them)."""
-    from pyspark.ml.feature import Bucketizer
-
-    data = df.select(x.alias("v")).filter(F.col("v").isNotNull())
-    found: dict[int, float] = {}
-    # Pending work: (lo, hi, below, size, ranks); range is lo <= v < hi (None = unbounded).
-    work = [(None, None, 0, n, sorted(set(ranks)))]
-    while work:
-        lo, hi, below, size, want = work.pop()
-        part = data
-        if lo is not None:
-            part = part.filter(F.col("v") >= F.lit(lo))
-        if hi is not None:
-            part = part.filter(F.col("v") < F.lit(hi))
-        if size <= collect_limit:
-            vals = [r.v for r in part.orderBy("v").collect()]
-            for r in want:
-                found[r] = vals[r - below]
-            continue
-        probs = [i / fanout for i in range(1, fanout)]
-        edges = part.agg(F.percentile_approx("v", probs, 10 * fanout).alias("q")).first()["q"] or []
-        inner = sorted({e for e in edges if (lo is None or e > lo) and (hi is None or e < hi)})
-        splits = [-math.inf if lo is None else lo] + inner + [math.inf if hi is None else hi]
-        if len(splits) < 3:
-            # The approximate quantiles found no interior edge: split at the range's midpoint instead.
-            st = part.agg(F.min("v").alias("a"), F.max("v").alias("b")).first()
-            if st["a"] == st["b"]:
-                for r in want:
-                    found[r] = st["a"]
-                continue
-            mid = (st["a"] + st["b"]) / 2.0
-            if not splits[0] < mid < splits[-1] or mid in (st["a"], st["b"]):
-                # Only two adjacent values remain: ranks below the count of the smaller take it.
-                n_low = part.filter(F.col("v") == F.lit(st["a"])).count()
-                for r in want:
-                    found[r] = st["a"] if r < below + n_low else st["b"]
-                continue
-            splits = [splits[0], mid, splits[-1]]
-        buckets = Bucketizer(splits=splits, inputCol="v", outputCol="b").transform(part)
-        stats = {int(r.b): (r.n, r.a, r.z) for r in buckets.groupBy("b").agg(
-            F.count(F.lit(1)).alias("n"), F.min("v").alias("a"), F.max("v").alias("z")).collect()}
-        start = below
-        for b in range(len(splits) - 1):
-            cnt, vmin, vmax = stats.get(b, (0, None, None))
-            inside = [r for r in want if start <= r < start + cnt]
-            if inside:
-                if vmin == vmax:
-                    for r in inside:
-                        found[r] = vmin
-                else:
-                    upper = splits[b + 1] if b + 1 < len(splits) - 1 else hi
-                    work.append((splits[b] if b > 0 or lo is not None else None, upper, start, cnt, inside))
-            start += cnt
-    return found
-
-
-def exact_quantiles(df: DataFrame, columns: Mapping[str, Column] | Sequence[str], probs: Sequence[float],
-                    direct_limit: int = 5_000_000, fanout: int = 4096,
-                    collect_limit: int = 200_000) -> dict[str, list[float | None]]:
-    """Exact percentiles of several columns; ``columns`` maps names to expressions (or lists column names).
-
-    Columns with at most ``direct_limit`` values share one fused ``percentile``
-    aggregate; larger ones are narrowed as described in the module docstring.
-    """
-    exprs = {c: col(c) for c in columns} if not isinstance(columns, Mapping) else dict(columns)
-    names = list(exprs)
-    probs = [float(p) for p in probs]
-    counts = df.agg(*[F.count(_clean(e)).alias(f"n{i}") for i, e in enumerate(exprs.values())]).first()
-    n = {c: int(counts[f"n{i}"]) for i, c in enumerate(names)}
-    out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in names if n[c] == 0}
-    direct = [c for c in names if 0 < n[c] <= direct_limit]
-    if direct:
-        arr = F.array(*[F.lit(p) for p in probs])
-        row = df.agg(*[F.percentile(_clean(exprs[c]), arr).alias(f"q{i}") for i, c in enumerate(direct)]).first()
-        for i, c in enumerate(direct):
-            out[c] = list(row[f"q{i}"])
-    for c in names:
-        if n[c] <= direct_limit:
-            continue
-        positions = [(n[c] - 1) * p for p in probs]
-        ranks = sorted({int(math.floor(h)) for h in positions} | {min(int(math.floor(h)) + 1, n[c] - 1) for h in positions})
-        stats = _order_stats(df, _clean(exprs[c]), n[c], ranks, fanout, collect_limit)
-        vals = []
-        for h in positions:
-            k = int(math.floor(h))
-            lo_v, hi_v = stats[k], stats[min(k + 1, n[c] - 1)]
-            vals.append(lo_v + (h - k) * (hi_v - lo_v))
-        out[c] = vals
-    return out
+# monotonically_increasing_id holds the partition above this bit and the row's place in it below.
+PARTITION_BIT = 33
 
 
 def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: Column, probs: Sequence[float],
-                      direct_limit: int = 5_000_000, name: str = "__q", **kw) -> DataFrame:
+                      name: str = "__q") -> DataFrame:
     """Exact percentiles per group as ``(keys..., name array<double>)``, one row per group with values.
 
-    Groups with at most ``direct_limit`` values share one grouped ``percentile``
-    aggregate. Larger groups (at most n / ``direct_limit`` of them, so their
-    key list is small) are each narrowed as in ``exact_quantiles``. Null keys
-    form groups of their own.
+    Null and NaN values are ignored; null keys form groups of their own.
+    """
+    value = value.cast("double")
+    rows = (df.select(F.struct(*[col(k).alias(k) for k in keys]).alias("key"), value.alias("v"))
+            .filter(F.col("v").isNotNull() & ~F.isnan("v")))
+    place = F.monotonically_increasing_id()
+    # the input place only spreads equal values over partitions
+    ranked = cut_lineage(rows.withColumn("tie", place).orderBy("key", "v", "tie").select("key", "v", place.alias("at")))
+
+    group = Window.partitionBy("key")
+    spans = (ranked.groupBy("key", F.shiftright("at", PARTITION_BIT).alias("part"))
+             .agg(F.min("at").alias("start"), F.count("*").alias("n"))
+             .withColumns({"total": F.sum("n").over(group), "below": F.sum("n").over(group.orderBy("part")) - F.col("n")}))
+    levels = F.array(*[F.lit(float(p)) for p in probs])
+
+    def position(p: Column) -> Column:
+        return (F.col("total") - 1) * p
+
+    ranks = F.array_union(F.transform(levels, lambda p: F.floor(position(p))),
+                          F.transform(levels, lambda p: F.ceil(position(p))))
+    wanted = (spans.select("*", F.explode(ranks).alias("rank"))
+              .filter((F.col("rank") >= F.col("below")) & (F.col("rank") < F.col("below") + F.col("n")))
+              .select("key", "total", "rank", (F.col("start") + F.col("rank") - F.col("below")).alias("at")))
+    found = (wanted.join(ranked.select("at", "v"), "at").groupBy("key", "total")
+             .agg(F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("values")))
+
+    def interpolated(p: Column) -> Column:
+        at = position(p)
+        low, high = F.col("values")[F.floor(at)], F.col("values")[F.ceil(at)]
+        return F.when(low == high, low).otherwise((F.ceil(at) - at) * low + (at - F.floor(at)) * high)
+
+    return found.select("key.*", F.transform(levels, interpolated).alias(name))
+
+
+def exact_quantiles(df: DataFrame, columns: Mapping[str, Column] | Sequence[str],
+                    probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Exact percentiles of several columns; ``columns`` maps names to expressions (or lists column names).
+
+    A column without values has ``None`` at every level.
     """
-    keys = list(keys)
-    probs = [float(p) for p in probs]
-    base = df.select(*[col(k).alias(k) for k in keys], _clean(value).alias("__v")).filter(F.col("__v").isNotNull())
-    big = (base.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("__n"))
-           .filter(F.col("__n") > direct_limit).drop("__n").collect())
-    arr = F.array(*[F.lit(p) for p in probs])
-    if not big:
-        return base.groupBy(*[col(k) for k in keys]).agg(F.percentile("__v", arr).alias(name))
-    spark = df.sparkSession
-    key_schema = base.select(*[col(k) for k in keys]).schema
-    big_keys = spark.createDataFrame([tuple(r) for r in big], key_schema).select(
-        *[col(k).alias(f"__k_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        e = col(k).eqNullSafe(F.col(f"__k_{k}"))
-        cond = e if cond is None else cond & e
-    small = base.join(F.broadcast(big_keys), cond, "left_anti")
-    out = small.groupBy(*[col(k) for k in keys]).agg(F.percentile("__v", arr).alias(name))
-    rows = []
-    for r in big:
-        part = base
-        for k in keys:
-            part = part.filter(col(k).eqNullSafe(F.lit(r[k])))
-        q = exact_quantiles(part, {"v": F.col("__v")}, probs, direct_limit=direct_limit, **kw)["v"]
-        rows.append(tuple(r) + (q,))
-    schema = key_schema.add(name, T.ArrayType(T.DoubleType()))
-    return out.unionByName(spark.createDataFrame(rows, schema))
+    exprs = dict(columns) if isinstance(columns, Mapping) else {c: col(c) for c in columns}
+    if not exprs:
+        return {}
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), e.cast("double").alias("value")) for c, e in exprs.items()])
+    long = df.select(F.inline(cells))
+    found = {r["column"]: r["__q"] for r in grouped_quantiles(long, ["column"], F.col("value"), probs).collect()}
+    return {c: found.get(c, [None] * len(probs)) for c in exprs}
