@@ -16,11 +16,12 @@ from mixcraft.functions.columns import col, double_columns
 from mixcraft.operators import attribution as attr
 from mixcraft.operators import profile, timeseries
 from mixcraft.operators.evaluate import regression_metrics
-from mixcraft.operators.features import fit_minmax, log1p_safe
+from mixcraft.operators.features import fit_minmax, log1p_safe, minmax_scale as minmax
 from mixcraft.operators.models import bayesian_linear, complete_rows, lasso_cv as lasso_cv_fit, mixed_effects
 from mixcraft.operators.split import group_kfold, random_split as random_split_op, sequential_split as seq_split
 from mixcraft.plans.common import PANEL_KEYS, collapsed_panel, output_path, read_table, scratch_path
 from mixcraft.sources.catalog import register_and_read
+from mixcraft.sources.scratch import cut_lineage
 
 MEDIA = ["tv", "radio", "social", "display", "search"]
 # Saturation betas of the media variables (S-curve and logistic transforms).
@@ -260,9 +261,7 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs scaled by training-period minima and maxima (no clipping on test rows)."""
     panel = seq_split(collapsed_panel(spark, data_dir), "week_start", 0.2)
     bounds = fit_minmax(panel.filter(F.col("split") == "train"), SCALED_COLUMNS)
-    from mixcraft.operators.features import minmax_scale as scale
-
-    return scale(panel, bounds).select(*PANEL_KEYS, "split", *SCALED_COLUMNS)
+    return minmax(panel, bounds).select(*PANEL_KEYS, "split", *SCALED_COLUMNS)
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,9 +317,7 @@ def mixed_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     panel = seq_split(collapsed_panel(spark, data_dir), "week_start", 0.2)
     bounds = fit_minmax(panel.filter(F.col("split") == "train"), SCALED_COLUMNS)
-    from mixcraft.operators.features import minmax_scale as scale
-
-    scaled = scale(panel, bounds).withColumn(
+    scaled = minmax(panel, bounds).withColumn(
         "log_units", F.when(F.col("units_sold") > 0, F.ln("units_sold")).otherwise(F.lit(0.0)))
     train = scaled.filter(F.col("split") == "train").fillna(0.0, subset=SCALED_COLUMNS)
     res = mixed_effects(train, "ppg_item", SCALED_COLUMNS, "log_units")
@@ -408,6 +405,19 @@ def mix_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.numeric_profile(panel, cols, "ppg_item", "week_start")
 
 
+def _with_best_media(rows: DataFrame, choice: DataFrame) -> DataFrame:
+    """Add ``<var>_best``: the adstock that ``choice`` names for the group, or the raw values."""
+    pick = choice.groupBy("ppg_item").pivot("variable", MEDIA).agg(F.first("parameter"))
+    pick = pick.select("ppg_item", *[F.col(v).alias(f"__p_{v}") for v in MEDIA])
+    best = {}
+    for v in MEDIA:
+        e = F.when(F.col(f"__p_{v}") == 0, col(v))
+        for h in ADSTOCK_HALF_LIVES:
+            e = e.when(F.col(f"__p_{v}") == h, col(f"{v}_{h}_adstock"))
+        best[f"{v}_best"] = e.otherwise(col(v))
+    return rows.join(pick, "ppg_item", "left").withColumns(best).drop(*[f"__p_{v}" for v in MEDIA])
+
+
 def mix_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap filling, adstocks, saturation curves of the adstocks and lags; best transform per group and variable.
 
@@ -426,32 +436,47 @@ def mix_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_path(spark, data_dir, "mix_features")
     choice.write.mode("overwrite").parquet(f"{out}/choices")
     choice = spark.read.parquet(f"{out}/choices")
-    pick = choice.groupBy("ppg_item").pivot("variable", MEDIA).agg(F.first("parameter"))
-    pick = pick.select("ppg_item", *[F.col(v).alias(f"__p_{v}") for v in MEDIA])
-    feats = feats.join(pick, "ppg_item", "left")
-    best = {}
-    for v in MEDIA:
-        e = F.when(F.col(f"__p_{v}") == 0, col(v))
-        for h in ADSTOCK_HALF_LIVES:
-            e = e.when(F.col(f"__p_{v}") == h, col(f"{v}_{h}_adstock"))
-        best[f"{v}_best"] = e
-    return feats.withColumns(best).drop(*[f"__p_{v}" for v in MEDIA])
+    return _with_best_media(feats, choice)
+
+
+def fit_mix_model(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fit log units on log inputs, with each group's media in the carry-over form that suits it best.
+
+    Media forms, input ranges and the lasso are all chosen on the training weeks (the first
+    four fifths). Inputs are scaled to those ranges, so one penalty treats them alike. Returns
+    the complete rows with ``actual`` and ``predicted`` units, and the coefficients per scaled
+    input (``beta``) and per log unit (``elasticity``; null for an input that never changes).
+    """
+    split = seq_split(panel, "week_start", 0.2)
+    ad = _adstocked(split)
+    corr = timeseries.grouped_correlations(ad.filter("split = 'train'"), ["ppg_item"], "units_sold", _candidates())
+    best = _with_best_media(ad, timeseries.best_by_rank(corr, ["ppg_item", "variable"], "corr", "order"))
+    source = {c: f"{c}_best" if c in MEDIA else c for c in LOG_COLUMNS}
+    logs = best.select(*PANEL_KEYS, "split", *[log1p_safe(col(s)).alias(c) for c, s in source.items()])
+    rows = cut_lineage(complete_rows(logs, LOG_COLUMNS))
+    bounds = fit_minmax(rows.filter("split = 'train'"), MODEL_FEATURES)
+    scaled = minmax(rows, bounds)
+    folded = group_kfold(scaled.filter("split = 'train'"), "ppg_item", 5)
+    fit, _, _ = lasso_cv_fit(folded, MODEL_FEATURES, "units_sold", "fold", LASSO_PENALTIES)
+    predicted = scaled.select(*PANEL_KEYS, "split", F.expm1("units_sold").alias("actual"),
+                              F.expm1(fit.predict_expr()).alias("predicted"))
+    terms = [("global_intercept", float(fit.intercept), None)]
+    for f, b in zip(fit.features, fit.coef):
+        low, high = bounds[f]
+        terms.append((f, float(b), float(b / (high - low)) if high > low else None))
+    table = panel.sparkSession.createDataFrame(terms, "term string, beta double, elasticity double")
+    return predicted, table
 
 
 def mix_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale, log-transform, split, fit the lasso mix model and report fit metrics per split.
+    """Fit the lasso mix model on transformed media and scaled inputs; report fit metrics per split.
 
     Coefficients and per-row predictions (back on the unit scale) are written beside the metrics.
     """
-    rows = complete_rows(model_rows(spark, data_dir), LOG_COLUMNS)
-    folded = group_kfold(rows.filter(F.col("split") == "train"), "ppg_item", 5)
-    fit, lam, _ = lasso_cv_fit(folded, MODEL_FEATURES, "units_sold", "fold", LASSO_PENALTIES)
-    pred = rows.select(*PANEL_KEYS, "split", F.expm1("units_sold").alias("actual"),
-                       F.expm1(fit.predict_expr()).alias("predicted"))
+    predicted, coefficients = fit_mix_model(collapsed_panel(spark, data_dir))
     out = output_path(spark, data_dir, "mix_model")
-    pred.write.mode("overwrite").parquet(f"{out}/predictions")
-    terms = [("global_intercept", float(fit.intercept))] + [(f, float(b)) for f, b in zip(fit.features, fit.coef)]
-    spark.createDataFrame(terms, "term string, beta double").write.mode("overwrite").parquet(f"{out}/coefficients")
+    predicted.write.mode("overwrite").parquet(f"{out}/predictions")
+    coefficients.write.mode("overwrite").parquet(f"{out}/coefficients")
     return regression_metrics(spark.read.parquet(f"{out}/predictions"), "actual", "predicted", "split",
                               p=len(MODEL_FEATURES))
 
