@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 
@@ -17,26 +19,21 @@ def save_table(df: DataFrame, label: str, fmt: str = "parquet", partition_by: li
 
     A catalog that does not persist between sessions forgets its tables while
     their managed folders stay in the warehouse, and Spark refuses to create a
-    managed table over such a folder. In that case the folder is registered
-    under the name and its rows are overwritten, so the name still resolves
-    to exactly the new rows.
+    managed table over such a folder. The table then gets a fresh folder beside
+    it, whatever the layout of the old files, which stay untouched.
     """
     spark = df.sparkSession
     name = table_name(label)
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
-        df.write.insertInto(name, overwrite=True)
-        return name
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
     try:
         w.saveAsTable(name)
-    except Exception as err:
-        if "LOCATION_ALREADY_EXISTS" not in str(err):
+    except PySparkException as err:
+        if err.getCondition() != "LOCATION_ALREADY_EXISTS":
             raise
-        location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
-        spark.catalog.createTable(name, path=location, source=fmt)
-        df.write.insertInto(name, overwrite=True)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        w.option("path", f"{warehouse}/{name}-{uuid.uuid4().hex}").saveAsTable(name)
     return name
 
 

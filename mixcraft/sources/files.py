@@ -4,24 +4,44 @@ from __future__ import annotations
 
 import string
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mixcraft.functions.columns import col, string_columns
+
 # Timestamp text layout with microseconds, so CSV round trips keep full precision.
 MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
+# Line breaks and the backslash itself as written in CSV text, so that one line is always one row.
+ESCAPES = {"\\": "\\s", "\n": "\\n", "\r": "\\r"}
+# Stands for null where a file spells nulls out; an empty field is null, a quoted empty one an empty string.
+NULL_MARK = "\\N"
+
+
+def _replaced(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    texts = {c: col(c) for c in string_columns(df)}
+    for old, new in pairs:
+        texts = {c: F.replace(e, F.lit(old), F.lit(new)) for c, e in texts.items()}
+    return df.withColumns(texts) if texts else df
+
+
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: StructType | str | None = None,
-             **options) -> DataFrame:
-    """Headed CSV; a declared ``schema`` avoids the extra pass of type inference."""
-    opts = {"timestampNTZFormat": MICROS, "timestampFormat": MICROS, **options}
+             escaped: bool = True, **options) -> DataFrame:
+    """Headed CSV as ``write_csv`` writes it; turn ``escaped`` off for files that use backslashes literally.
+
+    A declared ``schema`` avoids the extra pass of type inference.
+    """
+    opts = {"timestampNTZFormat": MICROS, "timestampFormat": MICROS, "nullValue": NULL_MARK, "escape": '"', **options}
     reader = spark.read.option("header", True).options(**opts)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return _replaced(df, [(new, old) for old, new in reversed(ESCAPES.items())]) if escaped else df
 
 
 def read_parquet(spark: SparkSession, path: str | Sequence[str], schema: StructType | str | None = None,
@@ -33,11 +53,15 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str], schema: StructT
     return df.drop("index") if drop_index and "index" in df.columns else df
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
-    """Headed CSV that keeps leading and trailing blanks (Spark trims them on write by default)."""
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", escaped: bool = True, **options) -> None:
+    """Headed CSV that keeps blanks, empty strings and nulls apart.
+
+    With ``escaped``, line breaks inside texts are written as ``\\n`` and ``\\r`` and a
+    backslash as ``\\s``, so that the files can be read in splits.
+    """
     opts = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
-            "timestampNTZFormat": MICROS, "timestampFormat": MICROS, **options}
-    df.write.mode(mode).options(**opts).csv(path)
+            "timestampNTZFormat": MICROS, "timestampFormat": MICROS, "nullValue": NULL_MARK, "escape": '"', **options}
+    (_replaced(df, ESCAPES.items()) if escaped else df).write.mode(mode).options(**opts).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mixcraft.sources.catalog import register_and_read, table_name
-from mixcraft.sources.files import DatasetCatalog, DatasetSpec, union_scan
+from mixcraft.sources.files import DatasetCatalog, DatasetSpec, read_csv, union_scan, write_csv
 from mixcraft.sources.fingerprint import table_fingerprint
 
 
@@ -101,3 +101,19 @@ def test_housing_preparation_round_trip(spark, data_root, scratch):
     a = prep.transform(tracts).select(*PREPARED_COLUMNS).toPandas().sort_values("tract_id").reset_index(drop=True)
     b = loaded.transform(tracts).select(*PREPARED_COLUMNS).toPandas().sort_values("tract_id").reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b)
+
+
+def test_csv_keeps_empty_texts_nulls_line_breaks_and_backslashes(spark, scratch):
+    texts = ["", None, " a ", "two\nlines", "\r\n", "\\N", "\\n", "\\\\s", 'say "hi", you', "a\\", "\\\"", "#x"]
+    df = spark.createDataFrame([(i, t, None if i % 2 else 0.5) for i, t in enumerate(texts)], "id int, t string, x double")
+    path = f"{scratch}/texts_csv"
+    write_csv(df, path)
+    assert sorted(read_csv(spark, path, "id int, t string, x double").collect()) == sorted(df.collect())
+
+
+def test_table_replaces_leftover_folder_of_another_layout(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    spark.range(3).write.parquet(f"{warehouse}/left_over")
+    for rows in ([("a", 1.0)], [("b", 2.0), ("b", 2.0)]):
+        df = spark.createDataFrame(rows, "name string, x double")
+        assert register_and_read(df, "left over").collect() == df.collect()
