@@ -193,6 +193,10 @@ class WordEncoder:
         return np.diff(ends), flat
 
 
+#: Ids that are turned into tokens at once; longer single texts are still taken whole.
+DECODED_IDS = 1 << 19
+
+
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
@@ -245,8 +249,12 @@ def decoded(tokens: DataFrame, vocabulary: str | None = None, ids: str = "ids",
         words = pa.array(table)
         for arr in batches:
             arr = arr.cast(pa.list_(pa.int32()))
-            whole = pa.ListArray.from_arrays(arr.offsets, words.take(arr.values)) if len(arr) else arr
-            yield pc.fill_null(pc.binary_join(whole, " "), "")
+            offsets, texts = arr.offsets.to_numpy(), []
+            cuts = np.flatnonzero(np.diff(offsets[:-1] // DECODED_IDS)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(arr)]):
+                tokens_of = words.take(arr.values[offsets[a]:offsets[b]])
+                texts.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets[a:b + 1] - offsets[a]), tokens_of), " "))
+            yield pa.concat_arrays(texts)
 
     return tokens.withColumn(into, _arrow_text(decode)(F.col(ids)))
 
