@@ -76,10 +76,10 @@ def prepare_housing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_transform_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the preparation (in this call's own folder), load it back and apply the loaded copy."""
+    """Fit and save the preparation (in this call's own folder), load it in a new session and apply the loaded copy."""
     path = scratch_path(spark, data_dir, "housing_preparation")
     fit_preparation(spark, data_dir).save(spark, path)
-    loaded = HousingPreparation.load(spark, path)
+    loaded = HousingPreparation.load(spark.newSession(), path)
     return loaded.transform(tracts(spark, data_dir)).select(*PREPARED_COLUMNS)
 
 
