@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from mixcraft.llm import exact_copies as copies
 from mixcraft.llm import near_copies as near
-from mixcraft.llm import bpe, language, mixing, neighbours, quality, repeats, token_files
+from mixcraft.llm import bpe, language, mixing, neighbours, quality, repeats, target_sampling, token_files, url_rules
+from mixcraft.llm import manifest as merkle
 from mixcraft.plans.common import read_table
 from mixcraft.sources.scratch import shared_folder
 
 #: Quality score from which a document is kept.
 KEEP_FROM = 0.3
+#: Hosts and paths whose pages are blocked or let through.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +80,25 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = language.languages(docs, language.learn(docs.filter(fold("doc_id", 4) != 2)))
     return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the address rules block or let through."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judged_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, by preference those that use words as the benchmark texts do."""
+    return target_sampling.draw_like(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), longest=1)
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash tree over all documents, checked against copies of which a fifth have their capitals lowered."""
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    lowered = merkle.row_digest(*map(F.col, fields[:-1]), url_rules.lower_ascii(F.col("text")))
+    proven = merkle.manifest(read_table(spark, data_dir, "documents"), fields,
+                             carry={"altered": F.when(fold("doc_id", 5) == 0, lowered)})
+    return (proven.withColumn("folded_root", merkle.folded(F.coalesce("altered", "leaf"), F.col("proof")))
+            .select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
