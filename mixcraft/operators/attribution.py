@@ -240,6 +240,40 @@ def channel_roi(sales: DataFrame, spend: DataFrame, group: str) -> DataFrame:
         "efficiency", F.try_divide(F.col("sales_share"), F.col("spend_share")))
 
 
+def returns_by_period(wide: DataFrame, spend: DataFrame, date: str, units: str, sales: str,
+                      channels: Sequence[str] = IMPACT_TERMS) -> DataFrame:
+    """Sales, spend, return and efficiency of each channel per month, quarter and year and over all time.
+
+    Both tables are summed per day first, so the levels are built from a
+    calendar's worth of rows. A period counts if either table has a row in it;
+    sums without values are 0, and ratios with a zero divisor null.
+    """
+    columns = [c for c in spend.columns if c != date]
+    paid = {ch: spend_column_for(ch, columns) for ch in channels}
+    price = F.when(col(units) != 0, col(sales) / col(units))
+    none = F.lit(None).cast("double")
+    won = wide.groupBy(col(date).alias("day")).agg(
+        *[F.sum(col(contribution_label(ch, "impact")) * price).alias(f"sales_{ch}") for ch in channels])
+    cost = spend.groupBy(col(date).alias("day")).agg(
+        *[(F.sum(col(c)) if c else F.max(none)).alias(f"spend_{ch}") for ch, c in paid.items()])
+    days = won.join(cost, "day", "full")
+    day = F.col("day")
+    year = F.year(day).cast("string")
+    levels = F.array(*[F.struct(F.lit(name).alias("level"), label.alias("period")) for name, label in (
+        ("Monthly", F.concat_ws("-", year, F.month(day))), ("Quarterly", F.concat(year, F.lit("-Q"), F.quarter(day))),
+        ("Yearly", year), ("Overall", F.lit("Overall")))])
+    items = F.array(*[F.struct(F.lit(ch).alias("channel"), F.col(f"sales_{ch}").alias("sales"), F.col(f"spend_{ch}").alias("spend"))
+                      for ch in channels])
+    sums = (days.select(items.alias("items"), F.inline(levels)).select("level", "period", F.inline("items"))
+            .groupBy("level", "period", "channel")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("sales", "spend")]))
+    period = Window.partitionBy("level", "period")
+    return sums.withColumns({
+        "roi": F.try_divide("sales", "spend"), "sales_share": F.try_divide(F.col("sales"), F.sum("sales").over(period)),
+        "spend_share": F.try_divide(F.col("spend"), F.sum("spend").over(period))}).withColumn(
+        "efficiency", F.try_divide("sales_share", "spend_share"))
+
+
 def response_curves(sales: DataFrame, spend: DataFrame, betas: Mapping[str, float],
                     n_steps: int = 30, start: float = -0.9, step: float = 0.1) -> DataFrame:
     """Projected sales of the latest year at spend multipliers m = start + step * i.

@@ -10,6 +10,16 @@ COMMON_SHARE = 0.25
 #: Parts per shuffle partition that the rows of a common key are dealt to, so that chance evens them out.
 PARTS = 8
 
+#: Rows of a lookup table up to which it is broadcast.
+BROADCAST_ROWS = 200_000
+
+
+def lookup_join(left: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with a lookup table: a small table is sent to all tasks, a larger one joined by ``spread_join``."""
+    if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        return left.join(F.broadcast(table), key, how)
+    return spread_join(left, table, key, how)
+
 
 def common_keys(rows: DataFrame, key: str, tasks: int) -> list:
     """Values of ``key`` that may hold a noticeable part of one task's share of ``rows``.

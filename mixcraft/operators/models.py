@@ -304,8 +304,13 @@ def bayesian_linear(df: DataFrame, features: Sequence[str], target: str,
     g = grouped_gram(data.withColumn("__all", F.lit(0)), "__all", cols)
     if not g:
         raise ValueError("no complete rows")
-    n, gram = g[0]
-    k = len(features) + 1
+    return {"terms": ["global_intercept"] + features, **gaussian_posterior(*g[0], prior_mean, prior_sd, sigma2)}
+
+
+def gaussian_posterior(n: int, gram: np.ndarray, prior_mean: Sequence[float] | None = None,
+                       prior_sd: Sequence[float] | float = 5.0, sigma2: float | None = None) -> dict:
+    """Posterior ``mean`` and ``sd`` of coefficients from the row count and the Gram matrix of [inputs..., target]."""
+    k = len(gram) - 1
     xtx, xty, yty = gram[:k, :k], gram[:k, k], gram[k, k]
     if sigma2 is None:
         beta_ls = np.linalg.pinv(xtx, hermitian=True) @ xty
@@ -316,8 +321,7 @@ def bayesian_linear(df: DataFrame, features: Sequence[str], target: str,
     a = xtx / sigma2 + np.diag(1.0 / tau ** 2)
     a_inv = np.linalg.inv(a)
     mean = a_inv @ (xty / sigma2 + mu / tau ** 2)
-    sd = np.sqrt(np.diag(a_inv))
-    return {"terms": ["global_intercept"] + features, "mean": mean, "sd": sd, "sigma2": sigma2, "n": n}
+    return {"mean": mean, "sd": np.sqrt(np.diag(a_inv)), "sigma2": sigma2, "n": n}
 
 
 # ---------------------------------------------------------------------------

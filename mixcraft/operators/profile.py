@@ -102,23 +102,6 @@ def bivariate_summary(df: DataFrame, level: str, value: str) -> DataFrame:
                     F.col("__q")[2].alias("q3"), "max", "mean")
 
 
-def cross_tab(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Counts per pair of levels."""
-    return df.groupBy(col(a), col(b)).agg(F.count(F.lit(1)).alias("n"))
-
-
-def binned_2d(df: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
-    """Counts on an equal-width 2-D grid."""
-    from mixcraft.functions.bins import equal_width_bin
-
-    st = df.agg(F.min(col(x)).alias("xl"), F.max(col(x)).alias("xh"),
-                F.min(col(y)).alias("yl"), F.max(col(y)).alias("yh"))
-    t = df.crossJoin(F.broadcast(st))
-    return t.groupBy(equal_width_bin(col(x), F.col("xl"), F.col("xh"), bins).alias("x_bin"),
-                     equal_width_bin(col(y), F.col("yl"), F.col("yh"), bins).alias("y_bin")).agg(
-        F.count(F.lit(1)).alias("n"))
-
-
 def time_series_profile(df: DataFrame, by: str, time: str, group: str, sums: Sequence[str],
                         means: Sequence[str], unit: str = "month") -> DataFrame:
     """Per ``by`` and period: distinct series, sums and means (nulls ignored)."""

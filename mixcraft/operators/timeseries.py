@@ -134,9 +134,9 @@ def adstock(df: DataFrame, group: Sequence[str], order: Sequence[str], cols: Seq
     """``{c}_{h}_adstock``: y_t = x_t + d * y_(t-1) from 0, per group in time order; nulls count 0.
 
     Within a stretch of rows, y is a running sum of x_s * d^(-s) scaled by d^t.
-    Stretches are so short that d^(-s) stays in double range, and what earlier
-    ones carry over is added from their last values. After three stretches the
-    weight is below the smallest double, so the recursion is met at any length.
+    Stretches are so short that d^(-s) stays in double range. What a stretch
+    starts with follows from the last values of all earlier ones, of which a
+    series has one per 500 shortest half-lives.
     """
     size = max(1, int(500 * min(half_lives)))
     out = (df.withColumn("__t", F.row_number().over(_window(group, order)) - 1)
@@ -148,14 +148,14 @@ def adstock(df: DataFrame, group: Sequence[str], order: Sequence[str], cols: Seq
     out = out.withColumns({f"__{name}": F.pow(F.lit(d), at) * F.sum(
         F.coalesce(col(c), F.lit(0.0)) * F.pow(F.lit(d), -at)).over(inside) for name, (c, d) in names.items()})
 
-    def end_of(name: str, back: int) -> Column:
-        """Value that a stretch ``back`` before this one ended with, 0 if there is none."""
-        frame = Window.partitionBy(*keys).orderBy("__part").rangeBetween(-back, -back)
-        return F.coalesce(F.max(F.when(F.col("__at") == size - 1, F.col(f"__{name}"))).over(frame), F.lit(0.0))
+    earlier = Window.partitionBy(*keys).orderBy("__part").rangeBetween(Window.unboundedPreceding, -1)
 
-    out = out.withColumns({name: F.col(f"__{name}") + F.pow(F.lit(d), at + 1) * (
-        end_of(name, 1) + F.lit(d ** size) * (end_of(name, 2) + F.lit(d ** size) * end_of(name, 3)))
-        for name, (_, d) in names.items()})
+    def carried(name: str, d: float) -> Column:
+        ends = F.collect_list(F.when(F.col("__at") == size - 1, F.col(f"__{name}"))).over(earlier)
+        return F.aggregate(ends, F.lit(0.0), lambda y, end: y * F.lit(d ** size) + end)
+
+    out = out.withColumns({name: F.col(f"__{name}") + F.pow(F.lit(d), at + 1) * carried(name, d)
+                           for name, (_, d) in names.items()})
     return out.drop("__t", "__part", "__at", *[f"__{name}" for name in names])
 
 

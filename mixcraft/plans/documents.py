@@ -23,10 +23,9 @@ def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def logit_design(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """log_chars = ln(1 + n_chars) and one indicator per language except the alphabetically first.
 
-    Rows without a language, a length or a label cannot enter the likelihood and are dropped.
+    Rows without a language, a label or a length of 0 or more cannot enter the likelihood and are dropped.
     """
-    df = labelled_documents(spark, data_dir).filter(
-        F.col("lang").isNotNull() & F.col("n_chars").isNotNull() & F.col("quality").isNotNull())
+    df = labelled_documents(spark, data_dir).filter("lang IS NOT NULL AND n_chars >= 0 AND quality IS NOT NULL")
     langs = [r[0] for r in df.select("lang").distinct().orderBy("lang").collect()]
     ind = {f"lang_{v}": (F.col("lang") == F.lit(v)).cast("double") for v in langs[1:]}
     design = df.withColumn("log_chars", F.log1p(F.col("n_chars").cast("double"))).withColumns(ind)

@@ -7,19 +7,21 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixcraft.functions.bins import bin_from_edges, equal_width_bin
 from mixcraft.functions.columns import double_columns
-from mixcraft.operators import profile
+from mixcraft.operators import binning, profile
 from mixcraft.operators.drift import drift_report
 from mixcraft.operators.evaluate import classification_report, residual_flag
 from mixcraft.operators.features import (HOUSING_NUMERIC, HOUSING_RATIOS, HousingPreparation, correlation_scores,
-                                         fit_clip_bounds, income_band, level_column_name, quantile_edges,
+                                         fit_clip_bounds, income_band, level_column_name, medians, quantile_edges,
                                          rank_features, treat_outliers)
 from mixcraft.operators.models import (LinearFit, assemble, complete_rows, moments, ols, ols_inference, r2_expr, regressor,
                                        vif_elimination as vif_elimination_op, vif_from_cov)
+from mixcraft.operators.preparation import preparation
 from mixcraft.operators.quantiles import exact_quantiles
 from mixcraft.operators.split import kfold, random_split, stratified_split
 from mixcraft.plans.common import output_path, read_table, scratch_path
@@ -440,3 +442,33 @@ def tune_housing_forest(spark: SparkSession, data_dir: str, trials: int = 5, see
     best[2].write().overwrite().save(output_path(spark, data_dir, "housing_forest_best"))
     return spark.createDataFrame([tuple(r) + (r[0] == best[0],) for r in rows],
                                  "trial int, max_depth int, max_features int, num_trees int, r2 double, is_best boolean")
+
+
+# ---------------------------------------------------------------------------
+# Declared preparation and target-guided bins
+
+#: Column groups with their steps in order, and what is kept of a prepared table.
+TRACT_PREPARATION = {
+    "groups": [
+        {"columns": ["housing_median_age", "median_income"], "steps": ["cap outliers", "fill medians"]},
+        {"columns": ["total_rooms", "total_bedrooms", "population", "households"],
+         "steps": ["fill medians", "log", "standardise"]},
+        {"columns": ["ocean_proximity"], "steps": ["encode classes"]},
+    ],
+    "target": TARGET,
+    "keep": ["tract_id", "housing_median_age", "median_income", "total_rooms", "total_bedrooms", "population",
+             "households", "ocean_proximity"],
+}
+
+
+def composed_feature_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the declared preparation on all tracts, save it, load it and apply it to the new tracts."""
+    path = scratch_path(spark, data_dir, "tract_preparation")
+    preparation(TRACT_PREPARATION).fit(tracts(spark, data_dir)).save(path)
+    return PipelineModel.load(path).transform(read_table(spark, data_dir, "new_tracts"))
+
+
+def target_guided_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bins of every numeric feature that tell tracts above the median value from the others as well as possible."""
+    rows = tracts(spark, data_dir)
+    return binning.target_guided_bins(rows, HOUSING_NUMERIC, F.col(TARGET) > F.lit(medians(rows, [TARGET])[TARGET]))

@@ -31,6 +31,7 @@ from mixcraft.operators.clean import coalesce_columns, dedup_keep
 from mixcraft.operators.evaluate import flag_counts, linear_shap, regression_metrics, residual_flag, share_index
 from mixcraft.operators.features import (apply_target_encoding, fit_target_encoding, load_json, medians,
                                          save_json)
+from mixcraft.operators.joins import lookup_join
 from mixcraft.operators.models import LinearFit, ols
 from mixcraft.operators.split import kfold, sample_rows, stratified_split
 from mixcraft.operators.timeseries import customer_history
@@ -106,7 +107,7 @@ def build_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Inner join on SKU after checking that the product side has one row per SKU."""
     validate.assert_unique_key(products, ["sku"])
     prod = products.select(*PRODUCT_COLUMNS)
-    joined = orders.filter(F.col("sku").isNotNull()).join(prod, on="sku", how="inner")
+    joined = lookup_join(orders.filter(F.col("sku").isNotNull()), prod, "sku")
     return joined.select(*ORDER_COLUMNS, *[c for c in PRODUCT_COLUMNS if c != "sku"], *ROW_ID)
 
 
@@ -599,3 +600,11 @@ def customer_repeat_rate(spark: SparkSession, data_dir: str, windows: tuple[int,
                                         F.col(f"n{w}").alias("repeat_customers")) for w in windows]))
     return (counts.select(rows.alias("r")).select("r.*")
             .withColumn("repeat_rate", F.try_divide("repeat_customers", "customers")))
+
+
+def bivariate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every two variables of the sales table go together."""
+    from mixcraft.operators.crosstabs import bivariate_tables as tables
+
+    return tables(written_sales_table(spark, data_dir), ["quantity", "unit_cost", "unit_price", "selling_price"],
+                  ["business_unit", "condition", "technology", "functional_status", "source_channel"])
