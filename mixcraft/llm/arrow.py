@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text that is worked on at once; longer single texts are still taken whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -52,10 +52,10 @@ class PieceCodes:
     """Token ids of text pieces, remembered between batches of a Python worker.
 
     ``encode`` maps a list of new pieces to (lengths, ids of all pieces in a
-    row). The memory starts afresh once it holds ``limit`` pieces, about 60 MB.
+    row). The memory starts afresh once it holds ``limit`` pieces, about 30 MB.
     """
 
-    def __init__(self, encode, limit: int = 300_000):
+    def __init__(self, encode, limit: int = 150_000):
         self.encode, self.limit = encode, limit
         self.forget()
 

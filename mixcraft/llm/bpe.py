@@ -21,10 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from mixcraft.llm.arrow import PieceCodes, joined, slices
 
 NEVER = np.iinfo(np.int64).max
+#: Pieces that the library splits into words at once; each word takes some 200 bytes until then.
+SPLIT_PIECES = 10_000
 #: What Unicode counts as white space; Python's split() also cuts at the four separators below.
 SPACES = re.compile("[\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -113,8 +116,12 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        spec, self.tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+        spec, whole = json.loads(definition), Tokenizer.from_str(definition)
         model = spec["model"]
+        # only the library's normaliser and splitter are kept, not its copy of the vocabulary
+        self.tokenizer = Tokenizer(BPE())
+        self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = whole.normalizer, whole.pre_tokenizer
+        del whole
         if model["type"] != "BPE" or any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "ignore_merges")):
             raise ValueError("the vocabulary isn't plain byte-pair encoding")
         if [w for w, _ in self._split("a b")] != ["a", "b"]:
@@ -150,12 +157,13 @@ class WordEncoder:
                     own = ["\0" + part] if part in self.special else [w for w, _ in self._split(part)]
                     words += own
                     of += [i] * len(own)
-        if rest:
-            text = " ".join(pieces[i] for i in rest)
+        for i in range(0, len(rest), SPLIT_PIECES):
+            part = rest[i:i + SPLIT_PIECES]
+            text = " ".join([pieces[j] for j in part])
             text = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
             split = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
             gaps = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == 32)
-            of += np.array(rest)[np.searchsorted(gaps, [place[0] for _, place in split])].tolist()
+            of += np.array(part)[np.searchsorted(gaps, [place[0] for _, place in split])].tolist()
             words += [w for w, _ in split]
         lengths, flat = self._merged(words)
         by = np.argsort(np.array(of, np.int64), kind="stable")

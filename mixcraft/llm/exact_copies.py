@@ -54,7 +54,8 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     the group), ``group_size`` (rows of the group), ``kept`` (is this the row
     that stays) and ``text_sha256``. Null and empty texts form one group, apart
     from a text of blanks only, which squeezes to one space. Rows that repeat a
-    key all count in ``group_size``. Other columns are ignored; an empty table
+    key all count in ``group_size``; a row without a key stays only if no row of
+    its group has one. Other columns are ignored; an empty table
     gives an empty result.
     """
     listed = cut_lineage(recipes(docs, key, text, fingerprint))
@@ -64,4 +65,4 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return (listed.join(groups, "recipe", "left")
             .select(F.col("_key").alias(key), F.when(one, F.col("_key")).otherwise(F.col("keep_id")).alias("keep_id"),
                     F.when(one, 1).otherwise(F.col("group_size")).cast("long").alias("group_size"),
-                    (one | (F.col("_key") == F.col("keep_id"))).alias("kept"), "text_sha256"))
+                    (one | F.col("_key").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mixcraft.functions.columns import col as column
 from mixcraft.llm.words import word_count
 from mixcraft.sources.scratch import cut_lineage
 
@@ -72,9 +73,9 @@ def mix_plan(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
                     weights: DataFrame | None = None, cap: float = 3.0, seed: int = 17) -> DataFrame:
-    """The mix itself: each document as often as ``mix_plan`` says, with the columns of ``docs``."""
+    """The mix itself: each document as often as ``mix_plan`` says, with the columns of ``docs``, whatever their names."""
     sized = docs.select(F.col(key).alias("_key"), F.col(source).alias("source"), word_count(text).alias("size"),
-                        F.struct(*docs.columns).alias("_row"))
+                        F.struct(*map(column, docs.columns)).alias("_row"))
     return (_planned(sized, weights, cap, seed).filter("copies > 0")
             .select("_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
             .select("_row.*"))

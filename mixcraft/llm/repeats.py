@@ -56,12 +56,12 @@ def _reaches(texts: pa.Array, window: int):
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 50) -> DataFrame:
-    """Stretches of words that also start in a document of smaller key: ``key``, ``first`` and ``words``.
+    """Stretches of words that also start in a document of smaller key: ``key``, ``mark``, ``first`` and ``words``.
 
-    A stretch is reported in parts that may overlap or touch. Null texts have
+    ``mark`` is a hash of the text, which tells rows of one key apart. A stretch is reported in parts that may overlap or touch. Null texts have
     no words. The texts are taken as they are, not as removal would leave them.
     """
-    rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
 
     def reaches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -69,11 +69,11 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
             if found:
                 row, seed, content, first, count = found
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(seed), pa.array(content), batch["doc"].take(pa.array(row)),
+                    [pa.array(seed), pa.array(content), *(batch[c].take(pa.array(row)) for c in ("doc", "mark")),
                      pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32))],
-                    ["seed", "content", "doc", "first", "n"])
+                    ["seed", "content", "doc", "mark", "first", "n"])
 
-    all_reaches = rows.mapInArrow(reaches, "seed long, content long, doc long, first int, n int")
+    all_reaches = rows.mapInArrow(reaches, "seed long, content long, doc long, mark long, first int, n int")
     shared = (all_reaches.groupBy("seed").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
               .filter("a < b").select("seed"))
     met = cut_lineage(all_reaches.join(shared, "seed"))
@@ -83,9 +83,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                   .filter("a != b").select("seed", F.lit(True).alias("open")))
     judged = met.join(earliest.select("content", "source"), "content", "left").join(open_seeds, "seed", "left")
     whole = F.col("source") < F.col("doc")
-    settled = judged.filter(whole).select("doc", "first", (F.col("n") + window - 1).alias("words"))
+    settled = judged.filter(whole).select("doc", "mark", "first", (F.col("n") + window - 1).alias("words"))
     # only the earliest holder of a reach needs to compare its single windows
-    detail = (judged.filter(F.col("open") & F.coalesce(~whole, F.lit(True))).groupBy("doc")
+    detail = (judged.filter(F.col("open") & F.coalesce(~whole, F.lit(True))).groupBy("doc", "mark")
               .agg(F.collect_list(F.struct("first", "n")).alias("parts")))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,14 +101,14 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
             place = joined(begin + offset[of], n, np.arange(len(words.hash)))
             row = np.repeat(of, n)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[place].view(np.int64)), batch["doc"].take(pa.array(row)),
-                 pa.array((place - offset[row]).astype(np.int32))], ["window", "doc", "first"])
+                [pa.array(hashes[place].view(np.int64)), *(batch[c].take(pa.array(row)) for c in ("doc", "mark")),
+                 pa.array((place - offset[row]).astype(np.int32))], ["window", "doc", "mark", "first"])
 
     # a left join, as the removal joins the texts too: Spark then deals them out only once
-    single = rows.join(detail, "doc", "left").mapInArrow(windows, "window long, doc long, first int")
+    single = rows.join(detail, ["doc", "mark"], "left").mapInArrow(windows, "window long, doc long, mark long, first int")
     sources = single.groupBy("window").agg(F.min("doc").alias("source"), F.max("doc").alias("b")).filter("source < b")
     extended = (single.join(sources, "window").filter("source < doc")
-                .select("doc", "first", F.lit(window).alias("words")))
+                .select("doc", "mark", "first", F.lit(window).alias("words")))
     return settled.union(extended).withColumnRenamed("doc", key)
 
 
@@ -119,9 +119,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     the remaining words joined by one space (empty for null texts). Repeats
     within one document stay, as do rows that share a key. Keys are integers.
     """
-    spans = (repeated_passages(docs, key, text, window).groupBy(F.col(key).alias("doc"))
+    spans = (repeated_passages(docs, key, text, window).groupBy(F.col(key).alias("doc"), "mark")
              .agg(F.collect_list(F.struct("first", "words")).alias("parts")))
-    rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -151,5 +151,5 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(words.count), pa.array(removed),
                                               texts.cast(pa.string())], ["doc", "n_words", "n_removed", "kept"])
 
-    return (rows.join(spans, "doc", "left")
+    return (rows.join(spans, ["doc", "mark"], "left")
             .mapInArrow(cut, "doc long, n_words long, n_removed long, kept string").withColumnRenamed("doc", key))

@@ -28,6 +28,8 @@ def _numbers(fold_case: bool) -> np.ndarray:
 
 
 _POWERS: dict[int, np.ndarray] = {}
+#: Powers that a worker remembers per base (9 MB); a longer row is computed when it is needed.
+REMEMBERED = 9 << 17
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
@@ -36,7 +38,9 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     if have is None or len(have) < n:
         steps = np.full(max(n, 1 << 16), base)
         steps[0] = 1
-        have = _POWERS[int(base)] = np.multiply.accumulate(steps)
+        have = np.multiply.accumulate(steps)
+        if len(have) <= REMEMBERED:
+            _POWERS[int(base)] = have
     return have[:n]
 
 

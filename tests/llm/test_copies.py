@@ -94,3 +94,16 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     rows = connected(links.union(spark.createDataFrame([(900, 901)], "a long, b long"))).collect()
     assert {r.node: r.component for r in rows} == {**{i: 1 for i in range(1, 201)}, 900: 900, 901: 900}
+
+
+def test_rows_that_share_a_key(spark):
+    """A short and a long text under one key, and rows without a key."""
+    rng = random.Random(8)
+    shared, more = words(rng, 80), words(rng, 300)
+    rows = [(1, " ".join(shared)), (2, " ".join(more + shared)), (2, "short"), (2, " ".join(shared[:60])), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.n_words, r.n_removed, r.kept) for r in repeats.without_repeats(docs).collect())
+    assert got == sorted([(80, 0, rows[0][1]), (380, 80, " ".join(more)), (1, 0, "short"), (60, 60, ""), (0, 0, "")])
+    keyless = spark.createDataFrame([(None, "a"), (3, "a"), (None, "b")], "doc_id long, text string")
+    assert {(r.doc_id, r.keep_id, r.kept) for r in exact_copies.exact_copies(keyless).collect()} == {
+        (None, 3, False), (3, 3, True), (None, None, True)}
