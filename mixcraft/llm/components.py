@@ -16,11 +16,13 @@ def connected(links: DataFrame) -> DataFrame:
     halves the way to the smallest node; it ends when no label changes. All
     steps are grouped minima and equi-joins, so no task gathers a component.
     """
-    both = links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).toDF("node", "other")
-    labels = cut_lineage(both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("label")))
+    # a link of each node with itself brings its own label along
+    both = cut_lineage(links.select("a", "b").union(links.select("b", "a")).union(links.selectExpr("a", "a"))
+                       .union(links.selectExpr("b", "b")).toDF("node", "other").distinct())
+    labels = cut_lineage(both.groupBy("node").agg(F.min("other").alias("label")))
     while True:
-        near = (both.join(labels.toDF("other", "seen"), "other").groupBy("node").agg(F.min("seen").alias("seen")))
-        lower = labels.join(near, "node").select("node", F.least("label", "seen").alias("next"), "label")
+        lower = (both.join(labels.toDF("other", "seen"), "other").groupBy("node")
+                 .agg(F.min("seen").alias("next"), F.max(F.when(F.col("other") == F.col("node"), F.col("seen"))).alias("label")))
         jump = labels.toDF("at", "beyond")
         after = cut_lineage(lower.join(jump, lower["next"] == jump["at"])
                             .select("node", F.least("next", "beyond").alias("next"), "label"))
