@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixcraft.llm.arrow import joined, slices
@@ -217,20 +217,27 @@ def _links_across(rest: DataFrame, docs: DataFrame, size: int, percent: int) ->
     # sets whose sizes lie two levels apart can't reach the similarity
     level = F.floor(F.log("n") / F.lit(float(np.log(100 / percent) + 1e-9))).cast("int")
     members = cut_lineage(rest.select("doc", "n", "part").distinct().join(cluster, "part").withColumn("level", level))
-    amount = members.groupBy("cluster", "level").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = members.join(amount, ["cluster", "level"]).withColumn(
-        "block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
-    blocks = amount.select("cluster", "level", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    other = blocks.toDF("cluster", "level_b", "block_b")
-    tiles = blocks.join(other, "cluster").filter(
-        "level_b = level + 1 or (level_b = level and block_b >= block)").withColumn("same", F.expr(
-            "level = level_b and block = block_b"))
-    tile = ["cluster", "level", "block", "level_b", "block_b"]
-    name = F.struct(*tile).alias("tile")
-    ends = (tiles.select("cluster", "level", "block", name, F.when(F.col("same"), 3).otherwise(1).alias("side"))
-            .union(tiles.filter("not same").select("cluster", "level_b", "block_b", name, F.lit(2))))
+    # a few numbers per cluster: how many blocks each level has, and with which others each block is compared
+    amount = cut_lineage(members.groupBy("cluster", "level").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    levels = amount.groupBy("cluster").agg(F.map_from_entries(F.collect_list(F.struct("level", "blocks"))).alias("size"))
+    placed = members.join(levels, "cluster").withColumn(
+        "block", F.pmod(F.xxhash64("doc"), F.col("size")[F.col("level")]).cast("int"))
+
+    def blocks_of(at: Column) -> Column:
+        n = F.coalesce(F.try_element_at("size", at), F.lit(0))
+        return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+    def tile(low: Column, i: Column, high: Column, j: Column, side: int) -> Column:
+        return F.struct(F.struct(low.alias("low"), i.alias("i"), high.alias("high"), j.alias("j")).alias("tile"), F.lit(side).alias("side"))
+
+    level, block = F.col("level"), F.col("block")
+    own = F.transform(blocks_of(level), lambda j: F.when(j == block, tile(level, block, level, j, 3))
+                      .when(j > block, tile(level, block, level, j, 1)).otherwise(tile(level, j, level, block, 2)))
+    above = F.transform(blocks_of(level + 1), lambda j: tile(level, block, level + 1, j, 1))
+    below = F.transform(blocks_of(level - 1), lambda j: tile(level - 1, j, level, block, 2))
     full = _full_sets(docs, members, size)
-    rows = placed.join(full, "doc").join(ends, ["cluster", "level", "block"]).select("tile", "side", "doc", "part", "shingles")
+    rows = (placed.withColumn("tiles", F.concat(own, above, below)).join(full, "doc")
+            .select("cluster", "doc", "part", "shingles", F.inline("tiles")))
 
     def compare(table: pa.Table) -> pa.Table:
         side, doc, part = (table[c].to_numpy() for c in ("side", "doc", "part"))
@@ -241,7 +248,7 @@ def _links_across(rest: DataFrame, docs: DataFrame, size: int, percent: int) ->
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return rows.groupBy("tile").applyInArrow(compare, "a long, b long")
+    return rows.groupBy("cluster", "tile").applyInArrow(compare, "a long, b long")
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5,
