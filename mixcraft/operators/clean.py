@@ -42,12 +42,6 @@ def coalesce_columns(df: DataFrame, target: str, sources: Sequence[str], drop: b
     return out.drop(*extra) if drop else out
 
 
-def derive_column(df: DataFrame, source: str, new: str, op: Callable[[Column], Column]) -> DataFrame:
-    """Apply ``op`` to the non-null values of ``source`` only."""
-    c = col(source)
-    return df.withColumn(new, F.when(c.isNotNull(), op(c)))
-
-
 def dedup_keep(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                keep: str = "first") -> DataFrame:
     """One row per key: the first (or last) row by ``order``; null keys compare equal.
@@ -68,6 +62,18 @@ def dedup_keep(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
                       *[F.col("__pick").getField(c).alias(c) for c in rest]).select(*[col(c) for c in df.columns])
 
 
+def latest_versions(df: DataFrame, versioned: Sequence[str]) -> DataFrame:
+    """One row per line: the version that is largest in the ``versioned`` columns, compared in order, null lowest.
+
+    The other columns identify a line. Each task keeps one version per line
+    before the shuffle, so a line that was sent many times costs no more than any other.
+    """
+    line = [c for c in df.columns if c not in versioned]
+    latest = F.max(F.struct(*[col(c) for c in versioned])).alias("_latest")
+    return df.groupBy(*[col(c) for c in line]).agg(latest).select(*[col(c) for c in line], "_latest.*").select(
+        *[col(c) for c in df.columns])
+
+
 def collapse_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, each other column taking its largest non-null value."""
     keys = list(keys)
@@ -111,15 +117,3 @@ def align_outer(left: DataFrame, right: DataFrame, on: Sequence[str], null_safe:
     keep += [F.col(f"__l_{c}").alias(c) for c in left.columns if c not in on and c not in shared]
     keep += [F.col(f"__r_{c}").alias(c) for c in right.columns if c not in on and c not in shared]
     return j.select(*keep)
-
-
-def sort_rows(df: DataFrame, by: Sequence[str], ascending: Sequence[bool] | bool = True) -> DataFrame:
-    """Multi-key sort with nulls last in both directions."""
-    asc = [ascending] * len(by) if isinstance(ascending, bool) else list(ascending)
-    return df.orderBy(*[col(c).asc_nulls_last() if a else col(c).desc_nulls_last() for c, a in zip(by, asc)])
-
-
-def head_rows(df: DataFrame, n: int, by: Sequence[str], last: bool = False) -> DataFrame:
-    """First (or last) n rows by an explicit order: a distributed top-n."""
-    order = [col(c).desc_nulls_first() if last else col(c).asc_nulls_last() for c in by]
-    return df.orderBy(*order).limit(n)

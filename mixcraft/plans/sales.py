@@ -27,7 +27,7 @@ from mixcraft.functions.dates import month_label, parse_date_strict, quarter_lab
 from mixcraft.functions.stats import finite
 from mixcraft.functions.text import squish, strip_ws
 from mixcraft.operators import validate
-from mixcraft.operators.clean import coalesce_columns, dedup_keep
+from mixcraft.operators.clean import coalesce_columns, dedup_keep, latest_versions
 from mixcraft.operators.evaluate import flag_counts, linear_shap, regression_metrics, residual_flag, share_index
 from mixcraft.operators.features import (apply_target_encoding, fit_target_encoding, load_json, medians,
                                          save_json)
@@ -60,8 +60,9 @@ def raw_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue read with its declared all-text schema, plus the file-order identity."""
-    return read_table(spark, data_dir, "product_master", schemas.PRODUCT_MASTER, row_id=True)
+    """The catalogue read with its declared all-text schema, plus each row's place: file path, then row in the file."""
+    return read_table(spark, data_dir, "product_master", schemas.PRODUCT_MASTER).withColumns(
+        {"_src_file": F.col("_metadata.file_path"), "_src_row": F.col("_metadata.row_index")})
 
 
 # ---------------------------------------------------------------------------
@@ -574,13 +575,10 @@ def current_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger with each line once, in its latest exported version.
 
     A re-sent line differs only in quantity, line totals and export time, so the
-    other columns identify it. Each task keeps one version per line before the
-    shuffle, so a line that was sent many times costs no more than any other.
+    other columns identify it.
     """
-    line = [c for c in ORDER_COLUMNS if c not in ("quantity", "selling_cost", "selling_price", "exported_at")]
     good, _ = clean_orders(raw_order_lines(spark, data_dir))
-    latest = F.max(F.struct("exported_at", "quantity", "selling_price", "selling_cost")).alias("_latest")
-    return good.groupBy(*line).agg(latest).select(*line, "_latest.*").select(*ORDER_COLUMNS)
+    return latest_versions(good.select(*ORDER_COLUMNS), ["exported_at", "quantity", "selling_price", "selling_cost"])
 
 
 def customer_repeat_rate(spark: SparkSession, data_dir: str, windows: tuple[int, ...] = (30, 90, 365)) -> DataFrame:

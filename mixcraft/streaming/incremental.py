@@ -33,7 +33,8 @@ ORDER_COLUMNS = ["order_no", "invoice_no", "ledger_date", "sku", "customername",
 DOUBLES = ["unit_cost", "selling_cost", "unit_price", "selling_price"]
 
 
-def _cleaned(raw: DataFrame) -> DataFrame:
+def cleaned_lines(raw: DataFrame) -> DataFrame:
+    """Typed and cleaned lines with their ``raw`` values and the ``reason`` why a line is invalid, or null."""
     parsed = parse_date_strict(F.col("ledger_date"))
     reason = F.when(parsed.isNull(), F.lit("invalid ledger_date")).when(F.col("quantity").isNull(),
                                                                        F.lit("null quantity"))
@@ -57,7 +58,7 @@ def _loaded_before(spark: SparkSession, target_dir: str, batch_id: int, schema:
 
 def _writer(target_dir: str, quarantine_dir: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = _cleaned(batch).persist()
+        rows = cleaned_lines(batch).persist()
         good = (rows.filter(F.col("reason").isNull()).select(*ORDER_COLUMNS).dropDuplicates()
                 .withColumn("export_day", F.to_date("exported_at")))
         schema = ", ".join(f"{c} {t}" for c, t in good.dtypes) + ", batch bigint"

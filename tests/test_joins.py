@@ -36,3 +36,15 @@ def test_no_task_reads_twice_the_median(spark, lines):
             spark.conf.set(k, v)
     assert len(counts) == 8 and sum(counts) == 20_000
     assert counts[-1] < 2 * counts[len(counts) // 2]
+
+
+def test_first_product_row_follows_file_name_and_row(spark, scratch):
+    from mixcraft.plans.sales import clean_products, raw_product_master
+    from mixcraft.sources import schemas
+
+    folder = f"{scratch}/catalogue-in-parts/product_master.parquet"
+    for i in range(6):  # every part lists the same SKU under another brand
+        row = {c: None for c in schemas.PRODUCT_MASTER_COLUMNS} | {"sku": "S1", "brand": f"brand {i}"}
+        spark.createDataFrame([row], schemas.PRODUCT_MASTER).coalesce(1).write.parquet(f"{folder}/part={5 - i}")
+    rows = clean_products(raw_product_master(spark, f"{scratch}/catalogue-in-parts")).collect()
+    assert [r.brand for r in rows] == ["brand 5"]
