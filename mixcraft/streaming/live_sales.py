@@ -1,12 +1,13 @@
 """Weekly sales per business unit, kept current while order lines keep arriving.
 
-Each micro-batch adds its cleaned lines to a log, by the week of their ledger
-date. A re-sent line keeps that date, so only the weeks that a batch touches
-can change, however late its lines are. Those weeks are computed anew from the
-latest version of each logged line and replace what was published.
+Each micro-batch adds its cleaned lines to a log, by the month in which the week
+of their ledger date starts. A re-sent line keeps that date, so only the months
+that a batch touches can change, however late its lines are. Those months are
+computed anew from the latest version of each logged line and replace what was
+published.
 
 Restarts are safe: a batch writes its own ``batch=<id>`` folders in overwrite
-mode and then replaces whole weeks, so replaying it gives the same tables.
+mode and then replaces whole months, so replaying it gives the same tables.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from mixcraft.streaming.incremental import ORDER_COLUMNS, cleaned_lines
 
 #: What a later version of a line may change, in the order that decides which version is the latest.
 VERSIONED = ["exported_at", "quantity", "selling_price", "selling_cost"]
-WEEKLY = "business_unit string, units bigint, sales double, avg_price double, n_lines bigint, week_start date"
+WEEKLY = "business_unit string, units bigint, sales double, avg_price double, n_lines bigint, week_start date, month date"
 
 
 def weekly_sales(lines: DataFrame, units: DataFrame) -> DataFrame:
@@ -35,6 +36,11 @@ def weekly_sales(lines: DataFrame, units: DataFrame) -> DataFrame:
             .select("business_unit", "week_start", "units", "sales", F.try_divide("sales", "units").alias("avg_price"), "n_lines"))
 
 
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Add the month of ``week_start`` and gather each month's rows in few files of even size."""
+    return rows.withColumn("month", F.trunc("week_start", "month")).hint("rebalance", "month")
+
+
 def start_live_sales(spark: SparkSession, source_dir: str, products: DataFrame, target_dir: str, checkpoint_dir: str,
                      files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the stream over the export files of ``source_dir``.
@@ -48,17 +54,19 @@ def start_live_sales(spark: SparkSession, source_dir: str, products: DataFrame,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = cleaned_lines(batch).persist()
-        good = rows.filter("reason IS NULL").select(*ORDER_COLUMNS, week_start_sunday(F.col("ledger_date")).alias("week_start"))
-        good.write.mode("overwrite").partitionBy("week_start").parquet(f"{target_dir}/log/batch={batch_id}")
+        good = _by_month(rows.filter("reason IS NULL").select(*ORDER_COLUMNS, week_start_sunday(F.col("ledger_date")).alias("week_start")))
+        good.write.mode("overwrite").partitionBy("month").parquet(f"{target_dir}/log/batch={batch_id}")
         (rows.filter("reason IS NOT NULL").select("raw.*", "reason")
          .write.mode("overwrite").parquet(f"{target_dir}/quarantine/batch={batch_id}"))
-        weeks = [r[0] for r in good.select("week_start").distinct().collect()]  # bounded by the calendar
+        month = F.trunc(week_start_sunday(F.col("ledger_date")), "month")
+        months = [r[0] for r in rows.filter("reason IS NULL").select(month).distinct().collect()]  # bounded by the calendar
         rows.unpersist()
-        if weeks:
+        if months:
             schema = ", ".join(f"{c} {t}" for c, t in good.dtypes) + ", batch bigint"
-            log = batch.sparkSession.read.schema(schema).parquet(f"{target_dir}/log").drop("batch")
-            (weekly_sales(log.filter(F.col("week_start").isin(weeks)), units).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(f"{target_dir}/weekly"))
+            log = batch.sparkSession.read.schema(schema).parquet(f"{target_dir}/log")
+            lines = log.filter(F.col("month").isin(months)).drop("batch", "month")
+            (_by_month(weekly_sales(lines, units)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{target_dir}/weekly"))
 
     raw = spark.readStream.schema(schemas.ORDER_LINES).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     writer = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
