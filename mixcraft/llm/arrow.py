@@ -11,13 +11,13 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds a few megabytes of text at a time."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that ``column`` holds about ``size`` bytes of text at a time."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = np.diff(np.frombuffer(_offsets(batch[column]), dtype=np.int64))
-        block = np.cumsum(sizes) // SLICE_BYTES
+        block = np.cumsum(sizes) // size
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:

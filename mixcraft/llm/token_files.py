@@ -142,7 +142,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
         codes, first = _codes(definition), []
 
         def documents() -> Iterator[tuple[int, np.ndarray]]:
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "text", 2 << 20):
                 keys, pieces, counts = batch["key"].to_pylist(), [], []
                 first[:] = first or keys[:1]
                 for t in batch["text"].to_pylist():
