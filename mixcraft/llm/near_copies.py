@@ -9,9 +9,9 @@ candidates; a joint likelihood over all registers and the exact set sizes drops
 most of the rest, and the full sets decide.
 
 Documents with equal sets are one *class* throughout, and a band's bucket is
-first compared with its hub only. Other pairs of a bucket are looked at only
-if they are not connected by then, so a group of many copies never meets in
-all pairs, and no connection is lost.
+first compared with its hub only. What a bucket holds of parts that are not
+connected by then is compared in blocks, by an index of their full sets inside
+a task, so no table ever holds all pairs of a group, and no connection is lost.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixcraft.llm.arrow import slices
+from mixcraft.llm.arrow import joined, slices
 from mixcraft.llm.components import connected
 from mixcraft.llm.word_hashes import Words, mixed, runs_hash
 from mixcraft.sources.scratch import cut_lineage
@@ -34,6 +34,8 @@ REGISTERS = BANDS * BAND_ROWS
 #: Registers hold exponents of this base; the closer to 1, the closer to plain minima.
 BASE = 1.02
 LOWEST = 1 << 15
+#: Shingles of all documents of a block, about (8 bytes each).
+BLOCK_SHINGLES = 400_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,8 +152,8 @@ def _likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     return both.mapInArrow(judge, "a long, b long")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Keep the pairs whose full shingle sets have 100 * intersection >= percent * union."""
+def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The whole shingle sets of the documents listed in ``wanted``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             counts, values = shingle_sets(batch["text"], size)
@@ -160,6 +162,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 [batch["doc"], pa.array([values[e - n:e].tobytes() for e, n in zip(ends, counts)], pa.binary())],
                 ["doc", "shingles"])
 
+    return docs.join(wanted.select("doc").distinct(), "doc", "left_semi").mapInArrow(sets, "doc long, shingles binary")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Keep the pairs whose full shingle sets have 100 * intersection >= percent * union."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fits = []
@@ -169,12 +176,91 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 fits.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(fits, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    full = docs.join(wanted, "doc", "left_semi").mapInArrow(sets, "doc long, shingles binary")
+    full = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")), size)
     return (pairs.join(full.toDF("a", "sa"), "a").join(full.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
             .mapInArrow(compare, "a long, b long"))
 
 
+def links_between(left: list[int], right: list[int], part: np.ndarray, sets: list[np.ndarray],
+                  percent: int) -> list[tuple[int, int]]:
+    """Parts that a link joins, among the rows ``left`` and ``right``; parts that are joined already are left out."""
+    now, found = part.copy(), []
+    sizes = np.array([len(sets[j]) for j in right])
+    values = np.concatenate([sets[j] for j in right])
+    order = np.argsort(values, kind="stable")
+    owner = np.repeat(np.arange(len(right)), sizes)[order]
+    keys, starts, lengths = np.unique(values[order], return_index=True, return_counts=True)
+    rows = np.array(right)
+    for i in left:
+        at = np.minimum(np.searchsorted(keys, sets[i]), len(keys) - 1)
+        at = at[keys[at] == sets[i]]
+        both = np.bincount(joined(starts[at], lengths[at], owner), minlength=len(right))
+        fits = 100 * both >= percent * (len(sets[i]) + sizes - both)
+        for j in rows[fits & (now[rows] != now[i])]:
+            if now[j] != now[i]:
+                found.append((int(part[i]), int(part[j])))
+                now[now == now[j]] = now[i]
+    return found
+
+
+def _meetings(rest: DataFrame) -> DataFrame:
+    """Documents of each meeting: columns ``meeting``, ``doc``, ``n`` and ``part``.
+
+    All documents of a bucket go to the same meeting. Buckets that share parts
+    mostly name the same one, the smallest part around, so that a document
+    rarely goes to several.
+    """
+    seats = rest.select("bucket", "part").distinct()
+    near = seats.groupBy("bucket").agg(F.min("part").alias("low"))
+    around = seats.join(near, "bucket").groupBy("part").agg(F.min("low").alias("low"))
+    meeting = rest.join(around, "part").groupBy("bucket").agg(F.min("low").alias("meeting"))
+    return rest.join(meeting, "bucket").select("meeting", "doc", "n", "part").distinct()
+
+
+def _parts_joined(rest: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between the parts that share a bucket, from rows (bucket, doc, n, part).
+
+    The documents of a meeting are dealt into blocks of bounded content, apart
+    by set size, and every two blocks whose sizes allow a link are compared
+    inside one group. So a document moves once per pair of blocks, not once per
+    pair of documents.
+    """
+    # sets whose sizes lie two levels apart can't reach the similarity
+    level = F.floor(F.log("n") / F.lit(float(np.log(100 / percent) + 1e-9))).cast("int")
+    members = cut_lineage(_meetings(rest).withColumn("level", level))
+    # a few numbers per meeting: how many blocks each level has, and with which others each block is compared
+    levels = (members.groupBy("meeting", "level").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+              .groupBy("meeting").agg(F.map_from_entries(F.collect_list(F.struct("level", "blocks"))).alias("size")))
+    placed = members.join(levels, "meeting").withColumn(
+        "block", F.pmod(F.xxhash64("doc"), F.col("size")[F.col("level")]).cast("int"))
+
+    def blocks_of(at: Column) -> Column:
+        n = F.coalesce(F.try_element_at("size", at), F.lit(0))
+        return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+    def tile(low: Column, i: Column, high: Column, j: Column, side: int) -> Column:
+        return F.struct(F.struct(low.alias("low"), i.alias("i"), high.alias("high"), j.alias("j")).alias("tile"), F.lit(side).alias("side"))
+
+    level, block = F.col("level"), F.col("block")
+    own = F.transform(blocks_of(level), lambda j: F.when(j == block, tile(level, block, level, j, 3))
+                      .when(j > block, tile(level, block, level, j, 1)).otherwise(tile(level, j, level, block, 2)))
+    above = F.transform(blocks_of(level + 1), lambda j: tile(level, block, level + 1, j, 1))
+    below = F.transform(blocks_of(level - 1), lambda j: tile(level - 1, j, level, block, 2))
+    rows = (placed.withColumn("tiles", F.concat(own, above, below)).join(_full_sets(docs, members, size), "doc")
+            .select("meeting", "part", "shingles", F.inline("tiles")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        side, part = (table[c].to_numpy() for c in ("side", "part"))
+        found = []
+        if (side & 1).any() and (side & 2).any() and (part != part[0]).any():
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+            found = links_between(np.flatnonzero(side & 1).tolist(), np.flatnonzero(side & 2).tolist(), part, sets, percent)
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return rows.groupBy("meeting", "tile").applyInArrow(compare, "a long, b long")
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5,
                 percent: int = 80) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar shingle sets.
@@ -210,15 +296,12 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingl
               .select("bucket", "doc", "n", F.coalesce("found", "doc").alias("part")))
     mixed_buckets = (member.groupBy("bucket").agg(F.min("part").alias("x"), F.max("part").alias("y"))
                      .filter("x < y").select("bucket"))
-    rest = member.join(mixed_buckets, "bucket", "left_semi")
-    parts = rest.groupBy("bucket", "part").agg(F.collect_list(F.struct("doc", "n")).alias("docs"))
-    across = (parts.toDF("bucket", "part_a", "docs_a").join(parts.toDF("bucket", "part_b", "docs_b"), "bucket")
-              .filter("part_a < part_b").select(F.explode("docs_a").alias("x"), "docs_b")
-              .select("x", F.explode("docs_b").alias("y")).filter(close(F.col("x.n"), F.col("y.n")))
-              .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
-              .join(first, ["a", "b"], "left_anti"))
-    final = connected(first.union(links(across))).toDF("head", "component")
-    return (sketched.join(heads, "same", "left").join(final, "head", "left")
+    rest = cut_lineage(member.join(mixed_buckets, "bucket", "left_semi"))
+    across = connected(cut_lineage(_parts_joined(rest, rows, shingle, percent)))
+    final = (heads.join(groups.toDF("head", "part"), "head", "left").withColumn("part", F.coalesce("part", "head"))
+             .join(across.toDF("part", "component"), "part", "left")
+             .select("same", F.coalesce("component", "part").alias("component")))
+    return (sketched.join(final, "same", "left")
             .select(F.col("doc").alias(key), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "head", "doc").alias("component_id"))
+                    F.coalesce("component", "doc").alias("component_id"))
             .withColumn("kept", F.col(key) == F.col("component_id")))
