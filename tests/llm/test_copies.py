@@ -52,9 +52,10 @@ def test_exact_copies(spark):
             assert (r.keep_id, r.group_size, r.kept) == (same[0], len(same), same[0] == r.doc_id)
 
 
-def test_near_copies(spark):
+def test_near_copies(spark, monkeypatch):
     texts = varied()
-    for size in (2, 5):
+    for size, block in ((2, near_copies.BLOCK_SHINGLES), (5, 300)):  # the second one deals groups to many blocks
+        monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", block)
         sets = []
         for t in texts:
             w = split("".join(c.lower() if "A" <= c <= "Z" else c for c in t or ""))
