@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +63,38 @@ def scratch_path(spark: SparkSession, data_dir: str, name: str, unique: bool = T
     return f"{root.rstrip('/')}/mixcraft/{tag}/{leaf}"
 
 
+_written: dict[tuple, str] = {}
+_writing: dict[tuple, threading.Lock] = {}
+
+
+def _files_state(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> tuple:
+    """Number of files of some input tables and a digest of their names, sizes and times of change; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+        [table_path(data_dir, t) for t in tables])
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return tuple(files.agg(F.count("path"), F.sum(digest)).first())
+
+
+def written_once(spark: SparkSession, data_dir: str, name: str, tables: Sequence[str],
+                 build: Callable[[], DataFrame]) -> DataFrame:
+    """The intermediate table that ``build`` makes from some input tables, written once and then read back.
+
+    Later jobs of the same session read the written table as long as the files of
+    its inputs are unchanged. A job that needs it while another one writes it waits.
+    """
+    key = (spark.sparkContext.applicationId, table_path(data_dir, name), _files_state(spark, data_dir, tables))
+    with _writing.setdefault(key, threading.Lock()):
+        if key in _written:
+            try:
+                return spark.read.parquet(_written[key])
+            except AnalysisException:  # the shared folder has been cleared since
+                del _written[key]
+        path = scratch_path(spark, data_dir, name)
+        build().write.parquet(path)
+        _written[key] = path
+        return spark.read.parquet(path)
+
+
 PANEL_KEYS = ["ppg_item", "week_start"]
 
 

@@ -35,7 +35,7 @@ from mixcraft.operators.joins import lookup_join
 from mixcraft.operators.models import LinearFit, ols
 from mixcraft.operators.split import kfold, sample_rows, stratified_split
 from mixcraft.operators.timeseries import customer_history
-from mixcraft.plans.common import output_path, read_table, scratch_path
+from mixcraft.plans.common import output_path, read_table, scratch_path, written_once
 from mixcraft.sources import schemas
 from mixcraft.sources.files import DatasetCatalog
 from mixcraft.sources.fingerprint import table_fingerprint as fingerprint_of
@@ -47,6 +47,7 @@ PRODUCT_COLUMNS = ["sku", "inventory_id", "manufacturer", "brand", "model_family
                    "technology", "platforms", "functional_status", "condition", "ext_grade", "color",
                    "memory_size", "business_unit", "source_channel", "gp"]
 ROW_ID = ["_src_file", "_src_row"]
+SALES_INPUTS = ["order_lines", "product_master"]
 HISTORY_ORDER = ["order_no", "invoice_no", "sku", "exported_at", "quantity"]
 
 
@@ -152,26 +153,27 @@ def sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_sales(good, clean_products(raw_product_master(spark, data_dir)))
 
 
-def written_sales_table(spark: SparkSession, data_dir: str, publish: bool = False) -> DataFrame:
-    """Write the cleaned products and then the sales table; return a scan of the written sales rows.
+def _joined_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines joined to the written products, so that neither the key check nor the join recomputes these."""
+    products = written_once(spark, data_dir, "clean_products", ["product_master"],
+                            lambda: clean_products(raw_product_master(spark, data_dir)))
+    return build_sales(clean_orders(raw_order_lines(spark, data_dir))[0], products)
 
-    The product table is written first so the key check and the join read it
-    instead of recomputing it; later stages read the written sales table, so
-    a lost executor recomputes from there rather than from the raw export.
-    With ``publish`` the sales table replaces the published one; all else goes
-    to folders of this call's own, so jobs can run side by side.
+
+def written_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined sales rows with the row identity, written once per session and state of the inputs.
+
+    Later stages read the written table, so a lost executor recomputes from there
+    rather than from the raw export.
     """
-    prod_path = scratch_path(spark, data_dir, "clean_products")
-    clean_products(raw_product_master(spark, data_dir)).write.mode("overwrite").parquet(prod_path)
-    good, _ = clean_orders(raw_order_lines(spark, data_dir))
-    out = output_path(spark, data_dir, "sales") if publish else scratch_path(spark, data_dir, "sales")
-    build_sales(good, spark.read.parquet(prod_path)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return written_once(spark, data_dir, "sales", SALES_INPUTS, lambda: _joined_sales(spark, data_dir))
 
 
 def build_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join cleaned lines to cleaned products (failing on a repeated product key) and write the sales table."""
-    return written_sales_table(spark, data_dir, publish=True).drop(*ROW_ID)
+    """Join cleaned lines to cleaned products (failing on a repeated product key) and publish the sales table."""
+    out = output_path(spark, data_dir, "sales")
+    _joined_sales(spark, data_dir).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).drop(*ROW_ID)
 
 
 # ---------------------------------------------------------------------------
@@ -220,9 +222,15 @@ SPLIT_COLUMNS = ORDER_COLUMNS + [c for c in PRODUCT_COLUMNS if c != "sku"] + [
     "first_time_customer", "days_since_last_purchase", "price_decile", "split"]
 
 
+def written_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split sales rows with the row identity, written once per session and state of the inputs."""
+    return written_once(spark, data_dir, "sales_split", SALES_INPUTS,
+                        lambda: split_sales(spark, data_dir).select(*SPLIT_COLUMNS, *ROW_ID))
+
+
 def sales_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the sales table 80/20 within price deciles; write features and targets per side."""
-    df = spark.read.parquet(_split_table(spark, data_dir))
+    df = written_split(spark, data_dir)
     feats = [c for c in SPLIT_COLUMNS if c not in ("unit_price", "split")]
     for side in ("train", "test"):
         part = df.filter(F.col("split") == side)
@@ -303,7 +311,7 @@ def encoded_sales(spark: SparkSession, data_dir: str, save: bool = True, publish
 
     The returned frame keeps the row identity and ``business_unit`` for downstream reports.
     """
-    split = spark.read.parquet(_split_table(spark, data_dir))
+    split = written_split(spark, data_dir)
     fitted = SalesFeatureTransform.fit(split.filter(F.col("split") == "train"))
     path = scratch_path(spark, data_dir, "sales_feature_transform")
     if publish:
@@ -314,22 +322,13 @@ def encoded_sales(spark: SparkSession, data_dir: str, save: bool = True, publish
     return fitted.transform(split).select(*ENCODED_KEYS, *FEATURES, "business_unit", *ROW_ID)
 
 
-def _split_table(spark: SparkSession, data_dir: str) -> str:
-    """Materialise the split table once per call chain (a written table cuts the lineage)."""
-    out = scratch_path(spark, data_dir, "sales_split")
-    split_sales(spark, data_dir).select(*SPLIT_COLUMNS, *ROW_ID).write.mode("overwrite").parquet(out)
-    return out
-
-
 def fit_sales_feature_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit caps, medians and target encodings on train rows; apply them to all rows; save the transform."""
     return encoded_sales(spark, data_dir, publish=True).select(*ENCODED_KEYS, *FEATURES)
 
 
-def _encoded_table(spark: SparkSession, data_dir: str, publish: bool = False) -> DataFrame:
-    out = scratch_path(spark, data_dir, "sales_encoded")
-    encoded_sales(spark, data_dir, publish=publish).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def _encoded_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return written_once(spark, data_dir, "sales_encoded", SALES_INPUTS, lambda: encoded_sales(spark, data_dir))
 
 
 def fit_price_model(encoded: DataFrame) -> LinearFit:
@@ -344,11 +343,10 @@ def train_sales_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(fit.terms(), "term string, beta double")
 
 
-def scored_sales(spark: SparkSession, data_dir: str, publish: bool = False) -> tuple[DataFrame, LinearFit]:
+def scored_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LinearFit]:
     """All encoded rows with ``yhat`` from the saved model (fitting and saving it first)."""
-    enc = _encoded_table(spark, data_dir, publish=publish)
-    model_path = (output_path(spark, data_dir, "sales_price_model") if publish
-                  else scratch_path(spark, data_dir, "sales_price_model"))
+    enc = _encoded_table(spark, data_dir)
+    model_path = scratch_path(spark, data_dir, "sales_price_model")
     fit_price_model(enc).save(spark, model_path)
     model = LinearFit.load(spark, model_path)
     return enc.withColumn("yhat", model.predict_expr()), model
