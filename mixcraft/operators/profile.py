@@ -10,7 +10,9 @@ grouping sets in the same aggregate.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
 
@@ -203,21 +205,44 @@ def missing_summary(df: DataFrame) -> DataFrame:
         "e.column", "e.n_missing", F.try_divide(F.col("e.n_missing") * 100.0, F.col("__rows")).alias("missing_pct"))
 
 
-def _same_type_pairs(df: DataFrame) -> list[tuple[int, int]]:
+def _column_signatures(df: DataFrame) -> list[int]:
+    """One number per column from one scan; columns equal on every row have equal numbers.
+
+    Each value is hashed together with a digest of its whole row, so the order of
+    the rows doesn't matter while the row that a value stands in does. 24 bits of
+    each hash enter the sum, which keeps it exact for up to 10^12 rows.
+    """
     fields = df.schema.fields
-    return [(i, j) for i in range(len(fields)) for j in range(i + 1, len(fields))
-            if fields[i].dataType == fields[j].dataType]
+    if not fields:
+        return []
+    rows = df.select(*[col(f.name).alias(f"c{i}") for i, f in enumerate(fields)])
+    rows = rows.withColumn("digest", F.xxhash64(*rows.columns))
+    found = rows.agg(*[F.sum(F.shiftright(F.xxhash64("digest", f"c{i}"), 40)).alias(f"s{i}")
+                       for i in range(len(fields))]).first()
+    return [found[f"s{i}"] or 0 for i in range(len(fields))]
 
 
 def equal_column_pairs(df: DataFrame) -> list[tuple[str, str]]:
-    """Pairs of same-typed columns equal on every row (null-safe), from one aggregate of ``bool_and``."""
-    pairs = _same_type_pairs(df)
-    if not pairs:
-        return []
-    names = df.columns
-    row = df.agg(*[F.coalesce(F.bool_and(col(names[i]).eqNullSafe(col(names[j]))), F.lit(True)).alias(f"e{k}")
-                   for k, (i, j) in enumerate(pairs)]).first()
-    return [(names[i], names[j]) for k, (i, j) in enumerate(pairs) if row[f"e{k}"]]
+    """Pairs of same-typed columns equal on every row (null-safe), in table order.
+
+    Signatures tell which columns can be equal; a second scan compares the rows of
+    these with the first column of their group, and those that differ form groups anew.
+    """
+    fields = df.schema.fields
+    alike = defaultdict(list)
+    for i, signature in enumerate(_column_signatures(df)):
+        alike[fields[i].dataType.simpleString(), signature].append(i)
+    open_groups, pairs = [g for g in alike.values() if len(g) > 1], []
+    while open_groups:
+        row = df.agg(*[F.coalesce(F.bool_and(col(fields[g[0]].name).eqNullSafe(col(fields[j].name))), F.lit(True)).alias(f"e{j}")
+                       for g in open_groups for j in g[1:]]).first()
+        left = []
+        for first, *others in open_groups:
+            equal = [first] + [j for j in others if row[f"e{j}"]]
+            pairs += combinations(equal, 2)
+            left.append([j for j in others if not row[f"e{j}"]])
+        open_groups = [g for g in left if len(g) > 1]
+    return [(fields[i].name, fields[j].name) for i, j in sorted(pairs)]
 
 
 def duplicate_columns(df: DataFrame) -> DataFrame:
