@@ -9,7 +9,7 @@ from mixcraft.functions.bins import bin_from_edges
 from mixcraft.operators.evaluate import class_histograms as histograms, classification_report as report
 from mixcraft.operators.evaluate import confusion_cell, share_index
 from mixcraft.operators.features import quantile_edges, woe_table
-from mixcraft.operators.models import logit
+from mixcraft.operators.logistic import logit, probability
 from mixcraft.operators.profile import level_densities
 from mixcraft.plans.common import read_table
 
@@ -33,7 +33,10 @@ def logit_design(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[st
 
 
 def logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpenalised logistic regression of quality on length and language, with standard errors."""
+    """Logistic regression of quality on length and language, with standard errors.
+
+    A language whose documents are all good or all bad keeps its row, with a bias-reduced value.
+    """
     design, feats = logit_design(spark, data_dir)
     rows, _ = logit(design, feats, "quality")
     return spark.createDataFrame([(r["term"], r["beta"], r["std_error"], r["z"], r["p_value"]) for r in rows],
@@ -42,12 +45,9 @@ def logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the logit fit with the fitted probability ``p`` of quality 1 and the class at 0.5."""
-    from mixcraft.operators.models import assemble
-
     design, feats = logit_design(spark, data_dir)
-    _, model = logit(design, feats, "quality")
-    scored = model.transform(assemble(design, feats, "__features"))
-    return scored.withColumn("p", F.col("prediction")).withColumn("predicted", (F.col("p") > 0.5).cast("int"))
+    _, fit = logit(design, feats, "quality")
+    return design.withColumn("p", probability(fit)).withColumn("predicted", (F.col("p") > 0.5).cast("int"))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

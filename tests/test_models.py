@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mixcraft.operators.distributions import t_quantile, t_two_sided_p
-from mixcraft.operators.models import bayesian_linear, lasso_cv, logit, mixed_effects, moments, ols, vif_from_cov
+from mixcraft.operators.logistic import logit
+from mixcraft.operators.models import bayesian_linear, lasso_cv, mixed_effects, moments, ols, vif_from_cov
 
 
 def planted(spark, n=2000, seed=1):
@@ -99,6 +100,32 @@ def test_logit_rejects_one_class(spark):
         logit(df, ["a"], "y")
 
 
+def test_logit_of_a_level_with_one_class_keeps_all_terms(spark):
+    # level b has only ones: its term has no finite best value, the intercept stays at the log-odds of level a
+    rows = [(0.0, int(i < 3)) for i in range(10)] + [(1.0, 1)] * 7
+    found, fit = logit(spark.createDataFrame(rows, "b double, y int"), ["b"], "y")
+    assert fit.extra["unbounded"] == ["b"]
+    assert found[0]["beta"] == pytest.approx(np.log(3 / 7), abs=1e-6)
+    assert found[0]["std_error"] == pytest.approx(np.sqrt(1 / 3 + 1 / 7), rel=1e-5)
+    assert found[1]["beta"] == pytest.approx(np.log(7.5 / 0.5) - np.log(3 / 7), abs=1e-6)  # half a row added per class
+
+
+def test_logit_of_wholly_separated_classes_is_finite(spark):
+    # with one two-level input, the bias-reduced fit adds half a row to each of the four cells
+    rows = [(0.0, 0)] * 6 + [(1.0, 1)] * 9
+    found, fit = logit(spark.createDataFrame(rows, "b double, y int"), ["b"], "y")
+    assert fit.extra["unbounded"] == ["intercept", "b"]
+    assert found[0]["beta"] == pytest.approx(np.log(0.5 / 6.5), abs=1e-6)
+    assert found[1]["beta"] == pytest.approx(np.log(9.5 / 0.5) - np.log(0.5 / 6.5), abs=1e-6)
+
+
+def test_logit_with_a_redundant_input_shares_its_effect(spark):
+    rows = [(float(i % 7), float(i % 7), int(i % 7 > i % 5)) for i in range(70)]
+    df = spark.createDataFrame(rows, "a double, b double, y int")
+    both, one = logit(df, ["a", "b"], "y")[0], logit(df, ["a"], "y")[0]
+    assert both[1]["beta"] == pytest.approx(both[2]["beta"]) == pytest.approx(one[1]["beta"] / 2, rel=1e-6)
+
+
 def test_mixed_effects_recovers_planted_slopes(spark):
     rng = np.random.default_rng(11)
     rows = []
