@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,6 +99,22 @@ def append_rows(*frames: DataFrame) -> DataFrame:
     return out
 
 
+def first_and_last(df: DataFrame, by: str, n: int) -> DataFrame:
+    """The ``n`` rows with the smallest and the ``n`` with the largest value of ``by``, with their place.
+
+    ``end`` is "lowest" or "highest" and ``rank`` counts from 1 at that end. Equal values are
+    ordered by the other columns, rows without a value take no part. Each task keeps
+    ``n`` rows at most, so the table is never sorted as a whole.
+    """
+    rest, rows = [c for c in df.columns if c != by], df.filter(col(by).isNotNull())
+    ends = []
+    for name, value in (("lowest", col(by).asc()), ("highest", col(by).desc())):
+        order = [value, *[col(c).asc_nulls_last() for c in rest]]
+        ends.append(rows.orderBy(*order).limit(n).select(
+            F.lit(name).alias("end"), F.row_number().over(Window.orderBy(*order)).alias("rank"), *[col(c) for c in df.columns]))
+    return append_rows(*ends)
+
+
 def align_outer(left: DataFrame, right: DataFrame, on: Sequence[str], null_safe: bool = True) -> DataFrame:
     """Full outer join on ``on`` that coalesces the key columns and any other shared column (left first).
 

@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixcraft.functions.bins import bin_from_edges
-from mixcraft.functions.columns import cast_columns, clean_names, col
+from mixcraft.functions.columns import cast_columns, clean_names, col, feature_target_split, select_columns
 from mixcraft.functions.dates import month_label, parse_date_strict, quarter_label, week_start_sunday, year_label
 from mixcraft.functions.stats import finite
 from mixcraft.functions.text import squish, strip_ws
 from mixcraft.operators import validate
-from mixcraft.operators.clean import coalesce_columns, dedup_keep, latest_versions
+from mixcraft.operators.clean import clean_strings, coalesce_columns, dedup_keep, first_and_last, latest_versions
 from mixcraft.operators.evaluate import flag_counts, linear_shap, regression_metrics, residual_flag, share_index
 from mixcraft.operators.features import (apply_target_encoding, fit_target_encoding, load_json, medians,
                                          save_json)
@@ -72,8 +72,7 @@ def raw_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_products(raw: DataFrame) -> DataFrame:
     """Squish every text value, coalesce the two colour and memory systems, keep the first row per SKU."""
-    text = [c for c in schemas.PRODUCT_MASTER_COLUMNS]
-    df = raw.withColumns({c: squish(col(c)) for c in text})
+    df = clean_strings(raw, schemas.PRODUCT_MASTER_COLUMNS)
     df = coalesce_columns(df, "color", ["color", "ext_color"])
     df = coalesce_columns(df, "memory_size", ["memory_size", "ext_memory_size"])
     df = df.select(*PRODUCT_COLUMNS, *ROW_ID)
@@ -231,11 +230,11 @@ def written_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the sales table 80/20 within price deciles; write features and targets per side."""
     df = written_split(spark, data_dir)
-    feats = [c for c in SPLIT_COLUMNS if c not in ("unit_price", "split")]
     for side in ("train", "test"):
-        part = df.filter(F.col("split") == side)
-        part.select(*ROW_ID, *feats).write.mode("overwrite").parquet(output_path(spark, data_dir, f"{side}_features"))
-        part.select(*ROW_ID, "unit_price").write.mode("overwrite").parquet(output_path(spark, data_dir, f"{side}_target"))
+        part = select_columns(df.filter(F.col("split") == side), [*ROW_ID, *SPLIT_COLUMNS], drop=["split"])
+        features, target = feature_target_split(part, "unit_price", ROW_ID)
+        features.write.mode("overwrite").parquet(output_path(spark, data_dir, f"{side}_features"))
+        target.write.mode("overwrite").parquet(output_path(spark, data_dir, f"{side}_target"))
     return df.select(*SPLIT_COLUMNS)
 
 
@@ -579,6 +578,21 @@ def current_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(good.select(*ORDER_COLUMNS), ["exported_at", "quantity", "selling_price", "selling_cost"])
 
 
+#: What a reader needs to look into a line's margin.
+MARGIN_COLUMNS = ["margin", "order_no", "invoice_no", "ledger_date", "sku", "customername", "business_unit", "quantity",
+                  "unit_cost", "unit_price", "exported_at"]
+
+
+def margin_extremes(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The sold lines that lost the most money and those that earned the most, ``n`` of each.
+
+    The margin is the line's price less its cost; credit lines and lines without either take no part.
+    """
+    sold = written_sales_table(spark, data_dir).filter("quantity > 0")
+    lines = sold.withColumn("margin", F.col("selling_price") - F.col("selling_cost"))
+    return first_and_last(select_columns(lines, MARGIN_COLUMNS), "margin", n)
+
+
 def customer_repeat_rate(spark: SparkSession, data_dir: str, windows: tuple[int, ...] = (30, 90, 365)) -> DataFrame:
     """Share of customers with another purchase day within 30, 90 and 365 days of their first.
 
