@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 from mixcraft.functions.bins import bin_from_edges
 from mixcraft.functions.columns import cast_columns, clean_names, col, feature_target_split, select_columns
 from mixcraft.functions.dates import month_label, parse_date_strict, quarter_label, week_start_sunday, year_label
-from mixcraft.functions.stats import finite
-from mixcraft.functions.text import squish, strip_ws
+from mixcraft.functions.text import strip_ws
 from mixcraft.operators import validate
-from mixcraft.operators.clean import clean_strings, coalesce_columns, dedup_keep, first_and_last, latest_versions
+from mixcraft.operators.clean import clean_strings, coalesce_columns, dedup_keep, first_and_last, latest_versions, normalize_missing
 from mixcraft.operators.evaluate import flag_counts, linear_shap, regression_metrics, residual_flag, share_index
 from mixcraft.operators.features import (apply_target_encoding, fit_target_encoding, load_json, medians,
                                          save_json)
@@ -96,10 +95,8 @@ def clean_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid, reason = order_validity(raw)
     tagged = raw.withColumn("reason", reason)
     row_id = [c for c in ROW_ID if c in raw.columns]
-    good = tagged.filter(F.col("reason").isNull()).withColumns({
-        "ledger_date": parse_date_strict(col("ledger_date")),
-        "sku": squish(col("sku")), "customername": squish(col("customername")),
-        **{c: finite(col(c)) for c in ORDER_DOUBLES}})
+    good = clean_strings(normalize_missing(tagged.filter(F.col("reason").isNull()), ORDER_DOUBLES), ["sku", "customername"])
+    good = good.withColumn("ledger_date", parse_date_strict(col("ledger_date")))
     bad = tagged.filter(F.col("reason").isNotNull()).select(*ORDER_COLUMNS, "reason", *row_id)
     return good.select(*ORDER_COLUMNS, *row_id), bad
 
