@@ -139,3 +139,28 @@ def test_mixed_effects_recovers_planted_slopes(spark):
     res = mixed_effects(df, "grp", ["a", "b"], "y")
     assert list(res["fixed"]) == pytest.approx(list(fixed), abs=0.35)
     assert np.all(np.diag(res["D"]) > 0.05)
+
+
+def test_mixed_effects_settle_soon_where_a_slope_is_the_same_in_all_groups(spark):
+    rng = np.random.default_rng(3)
+    g = np.repeat(np.arange(60), 12)
+    x = rng.uniform(size=(len(g), 3))
+    slopes = np.array([1.0, 2.0, -1.0]) + np.column_stack([rng.normal(size=60), np.zeros((60, 2))])
+    y = (x * slopes[g]).sum(axis=1) + rng.normal(scale=0.5, size=len(g))
+    df = spark.createDataFrame([(f"g{a}", *map(float, b), float(c)) for a, b, c in zip(g, x, y)], "grp string, a double, b double, c double, y double")
+    res = mixed_effects(df, "grp", ["a", "b", "c"], "y", max_iter=50)
+
+    def log_likelihood(d, s2):
+        total = 0.0
+        for k in range(60):
+            rows = x[g == k]
+            v = rows @ d @ rows.T + s2 * np.eye(len(rows))
+            left = y[g == k] - rows @ res["fixed"]
+            total -= (np.linalg.slogdet(v)[1] + left @ np.linalg.solve(v, left)) / 2
+        return total
+
+    best = log_likelihood(res["D"], res["sigma2"])
+    for step in [*np.eye(3) * 0.02, np.ones(3) * 0.02, np.array([0.02, -0.02, 0])]:
+        assert log_likelihood(res["D"] + np.outer(step, step), res["sigma2"]) <= best + 1e-6
+    assert max(log_likelihood(res["D"], res["sigma2"] * f) for f in (0.98, 1.02)) < best
+    assert max(log_likelihood(res["D"] * f, res["sigma2"]) for f in (0.95, 1.05)) < best
