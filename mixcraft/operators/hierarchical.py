@@ -24,6 +24,8 @@ from mixcraft.sources.scratch import cut_lineage
 
 #: Draws per round, and how many equally weighted ones must be left of them.
 DRAWS, ENOUGH = 4000, 800
+#: Draws weighed at once, so that their matrices stay in the processor's cache.
+BLOCK = 250
 
 
 def group_sums(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
@@ -40,6 +42,22 @@ def _grams(batch: pa.RecordBatch, size: int) -> np.ndarray:
     return out
 
 
+def _weighed(gram: np.ndarray, spread: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A group's precision matrix of [inputs, target] for each draw, by the last axis, and its log determinant but for the noise.
+
+    The spreads enter the group's covariance one input at a time, each by a rank-one
+    update of all draws at once.
+    """
+    total, logdet = gram[:, :, None] / noise, np.zeros(len(noise))
+    for j, variance in enumerate(spread ** 2):
+        row = total[j].copy()
+        grown = 1 + variance * row[j]
+        total -= row[:, None] * (row * (variance / grown))
+        total[j] = total[:, j] = row / grown  # the same values, without cancellation
+        logdet += np.log(grown)
+    return total, logdet
+
+
 def _totals(stats: DataFrame, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each draw (log spreads, log noise): the groups' summed precision matrix of [inputs, target], and log determinant."""
     p = draws.shape[1] - 1
@@ -47,16 +65,19 @@ def _totals(stats: DataFrame, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray
     names = [f"v{i}" for i in range(len(upper[0]) + 1)]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spread, noise = np.exp(draws[:, :p]), np.exp(2 * draws[:, p])
-        total, logdet = np.zeros((len(draws), p + 1, p + 1)), np.zeros(len(draws))
+        spread, noise = np.exp(draws[:, :p]).T, np.exp(2 * draws[:, p])
+        total, logdet = np.zeros((p + 1, p + 1, len(draws))), np.zeros(len(draws))
         for batch in batches:
-            for gram, n in zip(_grams(batch, p + 1), batch["n"].to_numpy()):
-                scaled = spread[:, :, None] * gram[:p]
-                inner = scaled[:, :, :p] * spread[:, None, :] + noise[:, None, None] * np.eye(p)
-                total += (gram - scaled.transpose(0, 2, 1) @ np.linalg.solve(inner, scaled)) / noise[:, None, None]
-                logdet += (n - p) * 2 * draws[:, p] + np.linalg.slogdet(inner)[1]
-        flat = np.column_stack([total[:, upper[0], upper[1]], logdet])
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(draws))), *map(pa.array, flat.T)], ["i", *names])
+            grams, rows = _grams(batch, p + 1), batch["n"].to_numpy()
+            for at in range(0, len(draws), BLOCK):
+                block = slice(at, at + BLOCK)
+                for gram in grams:
+                    own, grown = _weighed(gram, spread[:, block], noise[block])
+                    total[:, :, block] += own
+                    logdet[block] += grown
+            logdet += rows.sum() * 2 * draws[:, p]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(draws))), *map(pa.array, total[upper]), pa.array(logdet)],
+                                         ["i", *names])
 
     sums = (stats.mapInArrow(weigh, "i long, " + ", ".join(f"{c} double" for c in names))
             .groupBy("i").agg(*[F.sum(c).alias(c) for c in names]).toArrow().sort_by("i"))
@@ -114,18 +135,32 @@ def _peak(stats: DataFrame, start: np.ndarray, prior_sd: float, rounds: int = 40
     return at, cov
 
 
+def _proposal(draws: np.ndarray, centre: np.ndarray, root: np.ndarray, freedom: int) -> np.ndarray:
+    """Log density of each draw under a t distribution, up to a constant."""
+    z = np.linalg.solve(root, (draws - centre).T)
+    return -(freedom + len(centre)) / 2 * np.log1p((z ** 2).sum(axis=0) / freedom) - np.log(np.diag(root)).sum()
+
+
 def spreads(stats: DataFrame, start: np.ndarray, prior_sd: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weighted draws from the posterior of (log spreads, log noise): draws, weights and totals."""
+    """Weighted draws from the posterior of (log spreads, log noise): draws, weights and totals.
+
+    Every round adds draws from a better proposal. All of them count, weighed against the
+    mixture of all proposals: where many spreads may be zero, no single round is enough.
+    """
     rng = np.random.default_rng(8)
     centre, cov = _peak(stats, start, prior_sd)
     k, freedom = len(start), 6
-    for _ in range(12):
+    draws, value, total = np.empty((0, k)), np.empty(0), np.empty((0, k, k))
+    proposals = []
+    for _ in range(24):
         root = np.linalg.cholesky(cov * 1.2)
+        proposals.append((centre, root))
         z = rng.standard_normal((DRAWS, k)) / np.sqrt(rng.chisquare(freedom, (DRAWS, 1)) / freedom)
-        draws = centre + z @ root.T
-        value, total = _log_density(stats, draws, prior_sd)
-        value += (freedom + k) / 2 * np.log1p((z ** 2).sum(axis=1) / freedom)
-        weight = np.exp(value - value.max())
+        new = centre + z @ root.T
+        new_value, new_total = _log_density(stats, new, prior_sd)
+        draws, value, total = np.vstack([draws, new]), np.append(value, new_value), np.concatenate([total, new_total])
+        weight = value - np.logaddexp.reduce([_proposal(draws, *p, freedom) for p in proposals])
+        weight = np.exp(weight - weight.max())
         weight /= weight.sum()
         if 1 / (weight ** 2).sum() >= ENOUGH:
             return draws, weight, total
@@ -151,7 +186,9 @@ def hierarchical_regression(df: DataFrame, group: str, features: Sequence[str],
         raise ValueError("no complete rows")
     centred = rows.select(col(group).alias("group"), F.lit(1.0).alias("one"), *[(col(f) - means[f]).alias(f) for f in features],
                           col(target).alias("_target"))
-    stats = cut_lineage(group_sums(centred, "group", ["one", *features, "_target"]))
+    # few bytes but long work per group: every core gets its share
+    tasks = 2 * df.sparkSession.sparkContext.defaultParallelism
+    stats = cut_lineage(group_sums(centred, "group", ["one", *features, "_target"]).repartition(tasks, "group"))
     p = len(terms)
     whole = stats.agg(F.sum("n"), *[F.sum(F.col("sums")[i]) for i in range((p + 1) * (p + 2) // 2)]).first()
     gram = np.zeros((p + 1, p + 1))

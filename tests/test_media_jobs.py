@@ -164,6 +164,18 @@ def test_group_effects_equal_the_exact_posterior(spark):
     assert np.allclose(got["posterior_sd"], sd, rtol=0.1)
 
 
+def test_groups_that_share_most_coefficients(spark):
+    rng = np.random.default_rng(7)
+    groups, weeks, inputs = 90, 50, [f"x{i}" for i in range(8)]
+    x = rng.normal(size=(groups * weeks, 8)) * [5, 5, 5, 5, 5, 0.5, 0.5, 0.5]
+    level = np.repeat(rng.normal(size=groups) * 0.5, weeks)
+    pdf = pd.DataFrame(x, columns=inputs).assign(grp=np.repeat([f"g{i}" for i in range(groups)], weeks),
+                                                 y=level + x.sum(axis=1) + rng.normal(size=len(x)) * 0.15)
+    got = hierarchical_regression(spark.createDataFrame(pdf), "grp", inputs, "y").toPandas()
+    slopes = got[got.term != "global_intercept"]
+    assert len(got) == (groups + 1) * 9 and (np.abs(slopes.posterior_mean - 1) < 5 * slopes.posterior_sd).all()
+
+
 @pytest.mark.parametrize("seed", [0, 1])
 def test_planted_curves(spark, seed):
     rng = np.random.default_rng(seed)
