@@ -79,6 +79,16 @@ def test_drift_laws(spark):
     assert distances(a, b.limit(0))["v"] is None
 
 
+def test_tracts_are_split_without_joining_them(spark, sf):
+    rows = housing._prepared_split(spark, sf)
+    split = housing.housing_stratified_split(spark, sf).select("tract_id", "split")
+    want = housing.prepare_housing_features(spark, sf).fillna(0.0, subset=housing.PREPARED_FEATURES).join(split, "tract_id")
+    assert sorted(rows.collect()) == sorted(want.select(rows.columns).collect())
+    # the split reads its counts and places beside the rows; no further table of all tracts is sent or sorted
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Relation") < \
+        want._jdf.queryExecution().optimizedPlan().toString().count("Relation")
+
+
 def test_classifiers_are_judged_on_the_same_tracts(spark, sf):
     rows = housing.classification_comparison(spark, sf).collect()
     assert [r["rank"] for r in rows] == [1, 2, 3] and {r.model for r in rows} == {"logit", "forest", "boosted"}
