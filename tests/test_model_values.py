@@ -127,6 +127,21 @@ def test_target_encoding_of_worked_rows(spark):
     assert prior == 4.0 and got == pytest.approx({"a": weight * 3 + (1 - weight) * 4, "b": 4.0, "new": 4.0, None: 4.0})
 
 
+def test_target_encoding_moves_no_rows_for_columns_with_few_levels(spark):
+    train = spark.range(4000).selectExpr("cast(id % 7 as string) a", "cast(id % 5 as string) b", "cast(id as double) y")
+    table, prior = fit_target_encoding(train, ["a", "b"], "y")
+    new = spark.range(50).selectExpr("id", "cast(id % 8 as string) a", "cast(id % 5 as string) b")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the size of the level table were unknown
+    try:
+        out = apply_target_encoding(new, table, prior, {"a": "ea", "b": "eb"})
+        plan = out._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+    assert out.columns == ["id", "a", "b", "ea", "eb"] and out.filter("a = '7'").select("ea").distinct().first()[0] == prior
+
+
 def test_outliers_are_capped_dropped_or_replaced(spark):
     df = spark.createDataFrame([(1, -9.0), (2, 2.0), (3, 50.0), (4, None)], "id int, x double")
 
