@@ -71,7 +71,9 @@ def _writer(target_dir: str, quarantine_dir: str):
             same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ORDER_COLUMNS]
             good = (good.withColumn("_own", mark)
                     .join(old, reduce(lambda x, y: x & y, same, F.col("_own") == F.col("_mark")), "left_anti").drop("_own"))
-        good.write.mode("overwrite").partitionBy("export_day").parquet(f"{target_dir}/batch={batch_id}")
+        # each day's rows in few files, as every later batch has to list them
+        (good.hint("rebalance", "export_day").write.mode("overwrite").partitionBy("export_day")
+         .parquet(f"{target_dir}/batch={batch_id}"))
         (rows.filter(F.col("reason").isNotNull()).select("raw.*", "reason")
          .write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}"))
         rows.unpersist()

@@ -89,6 +89,26 @@ def test_incremental_load_survives_restart(spark, scratch):
     assert reasons == ["invalid ledger_date", "null quantity"]
 
 
+def test_incremental_load_writes_each_day_to_one_file(spark, scratch):
+    from mixcraft.streaming.incremental import read_loaded, run_incremental_load
+
+    root = os.path.join(scratch, "stream_days")
+    # Made-up export lines of five days, enough for several tasks.
+    lines = spark.range(60_000).selectExpr(
+        "id order_no", "id invoice_no", "'01/02/2021' ledger_date", "concat('A-', id) sku", "concat('Cust ', id) customername",
+        "1L quantity", "1.0D unit_cost", "1.0D selling_cost", "2.0D unit_price", "2.0D selling_price",
+        "cast(timestamp'2021-02-01' + make_interval(0, 0, 0, cast(id % 5 as int)) as timestamp_ntz) exported_at")
+    lines.coalesce(1).write.parquet(f"{root}/landing/0")
+    limit = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        run_incremental_load(spark, f"{root}/landing/*/*.parquet", f"{root}/out", f"{root}/quarantine", f"{root}/ck")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", limit)
+    assert len(spark.read.parquet(f"{root}/out").inputFiles()) == 5
+    assert read_loaded(spark, f"{root}/out").count() == 60_000
+
+
 def test_housing_preparation_round_trip(spark, data_root, scratch):
     from mixcraft.operators.features import HousingPreparation
     from mixcraft.plans.housing import LOCATION_LEVELS, PREPARED_COLUMNS
